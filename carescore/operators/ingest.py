@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from carescore import profile as P
 from carescore.functions.text import PLAIN_NUMBER, clean_label, clean_text, number_or_zero
 from carescore.functions.timeparts import MICROS_PER_HOUR, fmt_time, micros_between, parse_text_time, ts_literal
+from carescore.operators import sql_text
 
 REASONS = ["read", "kept", "status_rejected", "too_old", "duplicate_ticket", "missing_userid", "bad_time"]
 # Which reasons apply to which source, in test order.
@@ -236,3 +237,9 @@ def rejected_rows(raw: dict, as_of) -> DataFrame:
             .select(F.lit(name).alias("source"), "reason", "ticket_id", "raw_userid", "raw_time")
         )
     return reduce(DataFrame.unionByName, parts)
+
+# Reference statements in DuckDB SQL over the raw tables, default parameters.
+INGEST_CALLS_SQL = sql_text("clean_calls")
+INGEST_SCORING_TICKETS_SQL = sql_text("clean_scoring_tickets")
+INGEST_OUTAGES_SQL = sql_text("clean_outages")
+INGEST_ACTIVITIES_SQL = sql_text("clean_activities")
