@@ -74,22 +74,32 @@ class WeightProfile:
 
 
 def load_profile(weights: DataFrame) -> WeightProfile:
-    """Check and freeze a weight table; raises :class:`ProfileError` if any dimension is invalid."""
-    n = weights.limit(MAX_PROFILE_ROWS + 1).count()
-    if n > MAX_PROFILE_ROWS:
+    """Check and freeze a weight table; raises :class:`ProfileError` if any dimension is invalid.
+
+    The table is size-checked while it is collected (it is a parameter table),
+    then checked with the same rules as :func:`validate_weight_profile`.
+    """
+    rows = weights.select("dimension", "label", F.col("weight").cast(WEIGHT_TYPE)).limit(MAX_PROFILE_ROWS + 1).collect()
+    if len(rows) > MAX_PROFILE_ROWS:
         raise ProfileError(f"weight profile has more than {MAX_PROFILE_ROWS} rows")
-    bad = [r["dimension"] for r in validate_weight_profile(weights).where(~F.col("valid")).collect()]
-    if bad:
-        raise ProfileError(f"weight profile invalid for dimensions {bad}")
     labels: dict = {d: {} for d in P.WEIGHT_DIMENSIONS}
     defaults: dict = {}
-    for r in weights.select("dimension", "label", F.col("weight").cast(WEIGHT_TYPE)).collect():
-        if r["dimension"] not in labels:
+    bad = set()
+    for r in rows:
+        dim = r["dimension"]
+        if dim not in labels:
             continue
         if r["label"] is None:
-            defaults[r["dimension"]] = Decimal(r["weight"])
+            if dim in defaults:
+                bad.add(dim)
+            defaults[dim] = Decimal(r["weight"])
         else:
-            labels[r["dimension"]][r["label"]] = Decimal(r["weight"])
+            if r["label"] in labels[dim]:
+                bad.add(dim)
+            labels[dim][r["label"]] = Decimal(r["weight"])
+    bad |= {d for d in P.WEIGHT_DIMENSIONS if d not in defaults}
+    if bad:
+        raise ProfileError(f"weight profile invalid for dimensions {sorted(bad)}")
     return WeightProfile(labels=labels, defaults=defaults)
 
 

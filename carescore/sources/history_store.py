@@ -19,9 +19,18 @@ from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ["userid", "total_tickets", "total_outages", "total_activities", "total_calls",
                    "predicted_score", "score_category", "run_date"]
-_RUN_DAY = F.date_format(F.col("run_date"), "yyyy-MM-dd")
-_RUN_TIME = F.date_format(F.col("run_date"), "HHmmssSSSSSS")
-_RUN_KEY = F.date_format(F.col("run_date"), "yyyyMMdd'T'HHmmssSSSSSS")
+
+
+def _run_day():
+    return F.date_format(F.col("run_date"), "yyyy-MM-dd")
+
+
+def _run_time():
+    return F.date_format(F.col("run_date"), "HHmmssSSSSSS")
+
+
+def _run_key():
+    return F.date_format(F.col("run_date"), "yyyyMMdd'T'HHmmssSSSSSS")
 
 
 class HistoryStore:
@@ -46,13 +55,13 @@ class HistoryStore:
         return fs.exists(jpath)
 
     def _write_rows(self, rows: DataFrame) -> None:
-        (rows.withColumn("run_day", _RUN_DAY).withColumn("run_time", _RUN_TIME)
+        (rows.withColumn("run_day", _run_day()).withColumn("run_time", _run_time())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_day", "run_time").parquet(self.runs_path))
 
     def _record(self, runs: DataFrame) -> None:
         """Record runs (run_date, rows) in the run log; rewriting a run's entry replaces it."""
-        (runs.select(_RUN_KEY.alias("run_key"), "run_date", F.col("rows").cast("long").alias("rows"),
+        (runs.select(_run_key().alias("run_key"), "run_date", F.col("rows").cast("long").alias("rows"),
                      F.current_timestamp().alias("recorded_at"))
          .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_key").parquet(self.log_path))
