@@ -1,4 +1,4 @@
-"""Builders of small raw tables for tests."""
+"""Builders of small raw tables for tests; every id, label and time they produce is made up."""
 
 from __future__ import annotations
 
