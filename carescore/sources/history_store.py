@@ -21,6 +21,27 @@ HISTORY_COLUMNS = ["userid", "total_tickets", "total_outages", "total_activities
                    "predicted_score", "score_category", "run_date"]
 
 
+def _stored_fields() -> list[tuple[str, str]]:
+    """Every score column a run stores, in published order, with its type."""
+    fields = [("userid", "STRING")]
+    fields += [(c, "BIGINT") for c in ("total_tickets", "total_outages", "total_activities", "total_calls",
+                                       "total_interactions")]
+    fields += [("distress_duration", "DOUBLE"), ("complaint_ratio", "DOUBLE"), ("customer_problem_indicator", "INT"),
+               ("customer_ticket_duration", "DOUBLE"), ("outage_events", "BIGINT"), ("outage_duration", "DOUBLE"),
+               ("activity_count", "BIGINT"), ("activity_completion", "DOUBLE"), ("activity_average", "DOUBLE"),
+               ("total_call_duration", "DOUBLE"), ("avg_call_duration", "DOUBLE")]
+    for n in (7, 30, 90, 180):
+        fields += [(f"total_tickets_last_{n}d", "BIGINT"), (f"total_outages_last_{n}d", "BIGINT"),
+                   (f"total_calls_last_{n}d", "BIGINT"), (f"total_activities_last_{n}d", "BIGINT"),
+                   (f"distress_duration_last_{n}d", "DOUBLE"), (f"complaint_ratio_last_{n}d", "DOUBLE")]
+    fields += [("predicted_score", "DOUBLE"), ("score_category", "STRING"), ("run_date", "TIMESTAMP_NTZ")]
+    return fields
+
+
+STORED_FIELDS = _stored_fields()
+STORED_DDL = ", ".join(f"{n} {t}" for n, t in STORED_FIELDS)
+
+
 def _run_day():
     return F.date_format(F.col("run_date"), "yyyy-MM-dd")
 
@@ -55,6 +76,8 @@ class HistoryStore:
         return fs.exists(jpath)
 
     def _write_rows(self, rows: DataFrame) -> None:
+        have = set(rows.columns)
+        rows = rows.select(*[F.col(n) if n in have else F.lit(None).cast(t).alias(n) for n, t in STORED_FIELDS])
         (rows.withColumn("run_day", _run_day()).withColumn("run_time", _run_time())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_day", "run_time").parquet(self.runs_path))
@@ -77,18 +100,19 @@ class HistoryStore:
         if not self._exists(self.runs_path):
             return None
         df = (self.spark.read.option("basePath", self.runs_path)
-              .schema(self._schema_ddl + ", run_day STRING, run_time STRING").parquet(self.runs_path))
+              .schema(STORED_DDL + ", run_day STRING, run_time STRING").parquet(self.runs_path))
         return df if extra else df.drop("run_day", "run_time")
 
     _schema_ddl = ("userid STRING, total_tickets BIGINT, total_outages BIGINT, total_activities BIGINT, "
                    "total_calls BIGINT, predicted_score DOUBLE, score_category STRING, run_date TIMESTAMP_NTZ")
 
-    def read(self) -> DataFrame:
-        """History rows of recorded runs only (the eight history columns)."""
+    def read(self, all_columns: bool = False) -> DataFrame:
+        """History rows of recorded runs only: the eight history columns, or every stored score column."""
+        cols = [n for n, _ in STORED_FIELDS] if all_columns else HISTORY_COLUMNS
         rows = self._stored_rows()
         if rows is None:
-            return self.spark.createDataFrame([], self._schema_ddl)
-        return rows.join(self.recorded_runs().select("run_date"), "run_date", "left_semi").select(*HISTORY_COLUMNS)
+            return self.spark.createDataFrame([], STORED_DDL).select(*cols)
+        return rows.join(self.recorded_runs().select("run_date"), "run_date", "left_semi").select(*cols)
 
     def run_rows(self, run_date) -> DataFrame:
         """Stored rows of one run, recorded or not (partition-pruned read)."""
@@ -101,18 +125,21 @@ class HistoryStore:
         return rows.where((F.col("run_day") == day) & (F.col("run_time") == tm)).select(*HISTORY_COLUMNS)
 
     def import_history(self, history: DataFrame) -> None:
-        """Bring an existing flat history table into the store, each run recorded."""
-        rows = history.select(*HISTORY_COLUMNS)
-        self._write_rows(rows)
+        """Bring an existing flat history table into the store, each run recorded.
+
+        Score columns the table lacks are stored as NULL for those runs.
+        """
+        self._write_rows(history)
         self._record(self._stored_rows().groupBy("run_date").agg(F.count(F.lit(1)).alias("rows")))
 
     def publish(self, scores: DataFrame, run_date) -> int:
         """Write one run's rows, then record it; returns the rows written (0: nothing recorded).
 
-        ``scores`` must carry ``run_date`` equal to the run time for every row.
+        ``scores`` must carry ``run_date`` equal to the run time for every row;
+        every score column it has is stored.
         A rerun with the same run time replaces the earlier copy.
         """
-        self._write_rows(scores.select(*HISTORY_COLUMNS))
+        self._write_rows(scores)
         written = self.run_rows(run_date).count()
         if written > 0:
             run = self.spark.createDataFrame([(str(run_date), written)], "t STRING, rows BIGINT")
