@@ -243,3 +243,4 @@ INGEST_CALLS_SQL = sql_text("clean_calls")
 INGEST_SCORING_TICKETS_SQL = sql_text("clean_scoring_tickets")
 INGEST_OUTAGES_SQL = sql_text("clean_outages")
 INGEST_ACTIVITIES_SQL = sql_text("clean_activities")
+SOURCE_QUALITY_REPORT_SQL = sql_text("source_quality_report")
