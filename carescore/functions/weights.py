@@ -61,16 +61,26 @@ class WeightProfile:
     labels: dict
     defaults: dict
 
-    def weight(self, dimension: str, label: Column) -> Column:
-        """The weight of ``label`` in ``dimension``, else the dimension's default."""
+    def weight(self, dimension: str, label: str) -> Column:
+        """The weight of the label in column ``label`` for ``dimension``, else the dimension's default.
+
+        Built as one SQL expression (a map literal and a coalesce), so a profile
+        of hundreds of labels costs one call to the JVM rather than one per label.
+        """
+        return F.expr(self.weight_sql(dimension, label))
+
+    def weight_sql(self, dimension: str, label: str) -> str:
+        default = f"CAST({self.defaults[dimension]} AS {WEIGHT_TYPE})"
         entries = self.labels.get(dimension, {})
-        default = F.lit(self.defaults[dimension]).cast(WEIGHT_TYPE)
         if not entries:
             return default
-        kv = []
-        for k, v in sorted(entries.items()):
-            kv += [F.lit(k), F.lit(v).cast(WEIGHT_TYPE)]
-        return F.coalesce(F.try_element_at(F.create_map(*kv), label), default)
+        pairs = ", ".join(f"{_sql_string(k)}, CAST({v} AS {WEIGHT_TYPE})" for k, v in sorted(entries.items()))
+        return f"coalesce(try_element_at(map({pairs}), `{label}`), {default})"
+
+
+def _sql_string(text: str) -> str:
+    """A SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def load_profile(weights: DataFrame) -> WeightProfile:
