@@ -40,19 +40,19 @@ def load_raw_sources(spark: SparkSession, base_dir: str, omit: Iterable[str] = (
 def source_row_counts(raw: dict) -> DataFrame:
     """Rows per source as stored, 0 for an omitted source; fails if all are empty.
 
-    All counts come from one job: the per-source counts are unioned and
-    collected as four numbers (only the counts reach the driver).
+    Each source is counted on its own so that a source whose files cannot be
+    read fails with its name; only the four counts reach the driver.
     """
     present = [(n, df) for n, df in raw.items() if df is not None]
     if not present:
         raise EmptyRunError("no interaction source was given")
     spark = present[0][1].sparkSession
-    parts = [df.agg(F.count(F.lit(1)).alias("raw_rows")).select(F.lit(n).alias("source"), "raw_rows")
-             for n, df in present]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    got = {r["source"]: r["raw_rows"] for r in counts.collect()}
+    got = {}
+    for name, df in present:
+        try:
+            got[name] = df.count()
+        except Exception as exc:
+            raise SourceError(f"{name}: source cannot be read: {exc}") from exc
     rows = [(n, int(got.get(n, 0))) for n in SOURCE_NAMES]
     if sum(r for _, r in rows) == 0:
         raise EmptyRunError("every interaction source is empty")

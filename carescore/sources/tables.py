@@ -107,6 +107,8 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read one table from ``base_dir`` with its declared schema."""
     try:
         df = spark.read.parquet(table_path(base_dir, table))
+        return conform(df, table)
+    except SourceError:
+        raise
     except Exception as exc:
         raise SourceError(f"source {table} cannot be read: {exc}") from exc
-    return conform(df, table)
