@@ -13,7 +13,12 @@ _TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]
 
 
 def ts_literal(value) -> Column:
-    """A TIMESTAMP_NTZ literal from text or a datetime."""
+    """A TIMESTAMP_NTZ literal from text or a datetime; a column is returned as it is.
+
+    Jobs that score several run times in one pass pass the run-time column.
+    """
+    if isinstance(value, Column):
+        return value
     return F.lit(str(value)).cast("timestamp_ntz")
 
 

@@ -44,11 +44,12 @@ def _first_reason(*pairs) -> Column:
     return expr
 
 
-def tag_calls(calls: DataFrame) -> DataFrame:
+def tag_calls(calls: DataFrame, keys=()) -> DataFrame:
     """Raw calls with cleaned values and their drop reason (NULL when kept)."""
     dur = clean_text(F.col("call_duration"))
     plain = dur.rlike(PLAIN_NUMBER)
     return calls.select(
+        *keys,
         F.lit(None).cast("long").alias("ticket_id"),
         F.col("userid").alias("raw_userid"),
         fmt_time(F.col("entry_time")).alias("raw_time"),
@@ -68,7 +69,7 @@ def tag_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def tag_tickets(tickets: DataFrame, as_of) -> DataFrame:
+def tag_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
     """Raw tickets with cleaned values and their drop reason (NULL when kept).
 
     Of the versions of one id created within the last calendar year, the one
@@ -79,7 +80,7 @@ def tag_tickets(tickets: DataFrame, as_of) -> DataFrame:
     cutoff = asof - F.expr("INTERVAL 1 YEAR")
     created = F.col("tt_creation_time")
     in_time = created.isNotNull() & (created >= cutoff)
-    w = Window.partitionBy("id").orderBy(
+    w = Window.partitionBy(*keys, "id").orderBy(
         F.col("_in_time").desc(), F.col("close_time").desc_nulls_last(),
         F.col("userid").asc_nulls_first(), F.col("tickettype").asc_nulls_first(),
         F.col("faulttype").asc_nulls_first(), F.col("subfaulttype").asc_nulls_first(),
@@ -90,6 +91,7 @@ def tag_tickets(tickets: DataFrame, as_of) -> DataFrame:
         tickets.withColumn("_in_time", in_time)
         .withColumn("_version", F.row_number().over(w))
         .select(
+            *keys,
             F.col("id").alias("ticket_id"),
             F.col("userid").alias("raw_userid"),
             fmt_time(created).alias("raw_time"),
@@ -111,10 +113,11 @@ def tag_tickets(tickets: DataFrame, as_of) -> DataFrame:
     )
 
 
-def tag_outages(outages: DataFrame) -> DataFrame:
+def tag_outages(outages: DataFrame, keys=()) -> DataFrame:
     """Raw outages with parsed times, cleaned values and their drop reason."""
     ts = parse_text_time(F.col("occurrence_time"))
     return outages.select(
+        *keys,
         F.lit(None).cast("long").alias("ticket_id"),
         F.col("userid").alias("raw_userid"),
         F.col("occurrence_time").alias("raw_time"),
@@ -129,9 +132,10 @@ def tag_outages(outages: DataFrame) -> DataFrame:
     )
 
 
-def tag_activities(activities: DataFrame) -> DataFrame:
+def tag_activities(activities: DataFrame, keys=()) -> DataFrame:
     """Raw activities with cleaned values and their drop reason."""
     return activities.select(
+        *keys,
         F.lit(None).cast("long").alias("ticket_id"),
         F.col("userid").alias("raw_userid"),
         fmt_time(F.col("occurrence_time")).alias("raw_time"),
@@ -158,22 +162,28 @@ CLEAN_COLUMNS = {
 EXACT_COLUMNS = {"calls": ["umin"], "tickets": ["duration_us"], "outages": [], "activities": []}
 
 
-def tag_source(name: str, raw: DataFrame, as_of) -> DataFrame:
+def tag_source(name: str, raw: DataFrame, as_of, keys=()) -> DataFrame:
+    """Raw rows of one source with cleaned values and drop reasons.
+
+    ``keys`` are extra columns carried through (for example a run time when
+    several runs are scored in one pass); ticket versions are chosen per key.
+    """
+    keys = list(keys)
     if name == "calls":
-        return tag_calls(raw)
+        return tag_calls(raw, keys)
     if name == "tickets":
-        return tag_tickets(raw, as_of)
+        return tag_tickets(raw, as_of, keys)
     if name == "outages":
-        return tag_outages(raw)
+        return tag_outages(raw, keys)
     if name == "activities":
-        return tag_activities(raw)
+        return tag_activities(raw, keys)
     raise ValueError(f"unknown source {name}")
 
 
-def clean_source(name: str, raw: DataFrame, as_of, exact: bool = False) -> DataFrame:
+def clean_source(name: str, raw: DataFrame, as_of, exact: bool = False, keys=()) -> DataFrame:
     """The clean scoring rows of one source; ``exact`` keeps the exact duration column."""
-    cols = CLEAN_COLUMNS[name] + (EXACT_COLUMNS[name] if exact else [])
-    return tag_source(name, raw, as_of).where(F.col("reason").isNull()).select(*cols)
+    cols = list(keys) + CLEAN_COLUMNS[name] + (EXACT_COLUMNS[name] if exact else [])
+    return tag_source(name, raw, as_of, keys).where(F.col("reason").isNull()).select(*cols)
 
 
 def ingest_calls(calls: DataFrame) -> DataFrame:
@@ -196,9 +206,9 @@ def ingest_activities(activities: DataFrame) -> DataFrame:
     return clean_source("activities", activities, None)
 
 
-def clean_sources(raw: dict, as_of, exact: bool = True) -> dict:
+def clean_sources(raw: dict, as_of, exact: bool = True, keys=()) -> dict:
     """Clean every source present in ``raw`` (a dict keyed by source name)."""
-    return {name: clean_source(name, df, as_of, exact) for name, df in raw.items() if df is not None}
+    return {name: clean_source(name, df, as_of, exact, keys) for name, df in raw.items() if df is not None}
 
 
 def source_quality_report(raw: dict, as_of) -> DataFrame:

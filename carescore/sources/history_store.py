@@ -14,6 +14,8 @@ are never visible, and the next attempt of the same run replaces them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +148,30 @@ class HistoryStore:
             self._record(run.select(F.col("t").cast("timestamp_ntz").alias("run_date"), "rows"))
         return written
 
+    def publish_runs(self, scores: DataFrame, run_times) -> DataFrame:
+        """Write the rows of several runs in one job, then record each listed run that has rows.
+
+        The row counts are read back from the written partitions of just those
+        runs (the scores are not computed a second time).
+        """
+        self._write_rows(scores)
+        stored = self._stored_rows(extra=True)
+        if stored is None:
+            return self.recorded_runs()
+        wanted = [(f"{t:%Y-%m-%d}", f"{t:%H%M%S%f}") for t in
+                  (dt.datetime.fromisoformat(str(x)) for x in run_times)]
+        cond = None
+        for day, tm in wanted:
+            c = (F.col("run_day") == day) & (F.col("run_time") == tm)
+            cond = c if cond is None else cond | c
+        written = stored.where(cond).groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+        counts = written.collect()
+        if counts:
+            runs = self.spark.createDataFrame([(r["run_date"], r["rows"]) for r in counts],
+                                              "run_date TIMESTAMP_NTZ, rows BIGINT")
+            self._record(runs)
+        return self.recorded_runs()
+
 
 def write_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
     """Publish one run as the current snapshot table and read it back."""
