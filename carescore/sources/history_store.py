@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +72,14 @@ class HistoryStore:
     def log_path(self) -> str:
         return f"{self.path}/_runlog"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+    def _read(self, path: str, ddl: str, **options) -> DataFrame | None:
+        """The Parquet data at ``path`` with schema ``ddl``, or None when nothing was written there yet."""
+        try:
+            return self.spark.read.options(**options).schema(ddl).parquet(path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
 
     def _write_rows(self, rows: DataFrame) -> None:
         have = set(rows.columns)
@@ -93,16 +97,15 @@ class HistoryStore:
 
     def recorded_runs(self) -> DataFrame:
         """The recorded runs: run_date and row count."""
-        if not self._exists(self.log_path):
+        log = self._read(self.log_path, "run_date TIMESTAMP_NTZ, rows BIGINT, recorded_at TIMESTAMP, run_key STRING")
+        if log is None:
             return self.spark.createDataFrame([], "run_date TIMESTAMP_NTZ, rows BIGINT")
-        return (self.spark.read.schema("run_date TIMESTAMP_NTZ, rows BIGINT, recorded_at TIMESTAMP, run_key STRING")
-                .parquet(self.log_path).select("run_date", "rows"))
+        return log.select("run_date", "rows")
 
     def _stored_rows(self, extra: bool = False) -> DataFrame | None:
-        if not self._exists(self.runs_path):
+        df = self._read(self.runs_path, STORED_DDL + ", run_day STRING, run_time STRING", basePath=self.runs_path)
+        if df is None:
             return None
-        df = (self.spark.read.option("basePath", self.runs_path)
-              .schema(STORED_DDL + ", run_day STRING, run_time STRING").parquet(self.runs_path))
         return df if extra else df.drop("run_day", "run_time")
 
     _schema_ddl = ("userid STRING, total_tickets BIGINT, total_outages BIGINT, total_activities BIGINT, "
