@@ -17,15 +17,18 @@ DEFAULT_BUCKETS = 32
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int | Column,
-                    rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS,
+                    salt_cols: list[str] | None = None) -> DataFrame:
     """Rows ranked 1..n within each group of ``keys`` by ``order``; adds ``rank_col`` (INT).
 
     ``n`` may be a column (per-row limit, e.g. per source).  The salt is a hash
-    of every column, so equal rows share a bucket and the result does not
-    depend on partitioning.
+    of ``salt_cols`` (default: every column), so it is the same on every run
+    and does not depend on partitioning; any salt gives the exact top n, the
+    columns only decide how evenly a large group spreads.
     """
     limit = n if isinstance(n, Column) else F.lit(n)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+    salt = F.xxhash64(*[F.col(c) for c in (salt_cols or df.columns)])
+    salted = df.withColumn("_salt", F.pmod(salt, F.lit(buckets)))
     first = Window.partitionBy(*keys, "_salt").orderBy(*order)
     pruned = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= limit).drop("_r", "_salt")
     final = Window.partitionBy(*keys).orderBy(*order)
