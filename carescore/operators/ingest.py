@@ -254,3 +254,4 @@ INGEST_SCORING_TICKETS_SQL = sql_text("clean_scoring_tickets")
 INGEST_OUTAGES_SQL = sql_text("clean_outages")
 INGEST_ACTIVITIES_SQL = sql_text("clean_activities")
 SOURCE_QUALITY_REPORT_SQL = sql_text("source_quality_report")
+REJECTED_ROWS_SQL = sql_text("rejected_rows")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carescore.functions.timeparts import ts_literal
 from carescore.sources.tables import EVENT_TIME, INTERACTION_SOURCES, SourceError, read_table
+from carescore.sources import source_sql
 
 SOURCE_NAMES = ["calls", "tickets", "outages", "activities"]
 
@@ -81,3 +82,7 @@ def source_query(spark: SparkSession, base_dir: str, table: str, t1, t2, userids
     if userids is not None:
         df = df.join(userids.select(F.col(userids.columns[0]).alias("userid")), "userid", "left_semi")
     return df.withColumnRenamed(time_col, "event_time")
+
+# Reference statements in DuckDB SQL over the raw tables, default parameters.
+LOAD_SOURCES_SQL = source_sql("load_sources")
+SOURCE_QUERY_SQL = source_sql("source_query")
