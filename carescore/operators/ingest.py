@@ -66,16 +66,27 @@ def tag_calls(calls: DataFrame, keys=()) -> DataFrame:
             (F.col("userid").isNull(), "missing_userid"),
             (F.col("entry_time").isNull(), "bad_time"),
         ).alias("reason"),
+        F.lit(1).cast("long").alias("_n"),
     )
 
 
+TICKET_COLUMNS = ["id", "userid", "tickettype", "faulttype", "subfaulttype", "tt_creation_time", "close_time"]
+
+
 def tag_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
     """Raw tickets with cleaned values and their drop reason (NULL when kept).
 
     Of the versions of one id created within the last calendar year, the one
     with the latest close time is kept (an open version ranks below any closed
     one); remaining ties go to the smallest values of the other columns.
+
+    Exact copies are first counted together (a partial aggregate, so even a
+    ticket copied millions of times costs one row per task), versions are
+    ranked over the distinct rows, and the count comes back as the weight
+    ``_n``: one copy of the chosen version is kept, its other copies are
+    duplicates.
     """
+    keys = list(keys)
     asof = ts_literal(as_of)
     cutoff = asof - F.expr("INTERVAL 1 YEAR")
     created = F.col("tt_creation_time")
@@ -87,9 +98,23 @@ def tag_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
         F.col("tt_creation_time").asc_nulls_first(),
     )
     us = micros_between(created, F.coalesce(F.col("close_time"), asof))
+    reason = _first_reason(
+        (created.isNull(), "bad_time"),
+        (created < cutoff, "too_old"),
+        (F.col("_version") > 1, "duplicate_ticket"),
+        (F.col("userid").isNull(), "missing_userid"),
+    )
+    chosen = F.col("_in_time") & (F.col("_version") == 1)
+    split = F.when(
+        chosen & (F.col("_copies") > 1),
+        F.array(F.struct(reason.alias("reason"), F.lit(1).cast("long").alias("n")),
+                F.struct(F.lit("duplicate_ticket").alias("reason"), (F.col("_copies") - 1).alias("n"))),
+    ).otherwise(F.array(F.struct(reason.alias("reason"), F.col("_copies").alias("n"))))
+    distinct = tickets.groupBy(*keys, *TICKET_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        tickets.withColumn("_in_time", in_time)
+        distinct.withColumn("_in_time", in_time)
         .withColumn("_version", F.row_number().over(w))
+        .withColumn("_part", F.explode(split))
         .select(
             *keys,
             F.col("id").alias("ticket_id"),
@@ -103,12 +128,8 @@ def tag_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
             created.alias("creation_time"),
             (us / F.lit(float(MICROS_PER_HOUR))).alias("duration_hours"),
             us.alias("duration_us"),
-            _first_reason(
-                (created.isNull(), "bad_time"),
-                (created < cutoff, "too_old"),
-                (F.col("_version") > 1, "duplicate_ticket"),
-                (F.col("userid").isNull(), "missing_userid"),
-            ).alias("reason"),
+            F.col("_part.reason").alias("reason"),
+            F.col("_part.n").alias("_n"),
         )
     )
 
@@ -129,6 +150,7 @@ def tag_outages(outages: DataFrame, keys=()) -> DataFrame:
             (F.col("userid").isNull(), "missing_userid"),
             (ts.isNull(), "bad_time"),
         ).alias("reason"),
+        F.lit(1).cast("long").alias("_n"),
     )
 
 
@@ -149,6 +171,7 @@ def tag_activities(activities: DataFrame, keys=()) -> DataFrame:
             (F.col("userid").isNull(), "missing_userid"),
             (F.col("occurrence_time").isNull(), "bad_time"),
         ).alias("reason"),
+        F.lit(1).cast("long").alias("_n"),
     )
 
 
@@ -224,8 +247,12 @@ def source_quality_report(raw: dict, as_of) -> DataFrame:
             continue
         reasons = SOURCE_REASONS[name]
         tagged = tag_source(name, df, as_of)
-        aggs = [F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("kept")]
-        aggs += [F.count_if(F.col("reason") == r).alias(r) for r in reasons]
+        n = F.col("_n")
+        def total(c):
+            return F.coalesce(F.sum(c), F.lit(0).cast("long"))
+
+        aggs = [total(n).alias("read"), total(F.when(F.col("reason").isNull(), n).otherwise(0)).alias("kept")]
+        aggs += [total(F.when(F.col("reason") == r, n).otherwise(0)).alias(r) for r in reasons]
         counts = tagged.agg(*aggs)
         names = ["read", "kept"] + reasons
         stack = ", ".join(f"'{n}', `{n}`" for n in names)
@@ -242,10 +269,11 @@ def rejected_rows(raw: dict, as_of) -> DataFrame:
         df = raw.get(name)
         if df is None:
             continue
-        parts.append(
-            tag_source(name, df, as_of).where(F.col("reason").isNotNull())
-            .select(F.lit(name).alias("source"), "reason", "ticket_id", "raw_userid", "raw_time")
-        )
+        dropped = tag_source(name, df, as_of).where(F.col("reason").isNotNull())
+        if name == "tickets":
+            # Give every counted copy its own row again.
+            dropped = dropped.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+        parts.append(dropped.select(F.lit(name).alias("source"), "reason", "ticket_id", "raw_userid", "raw_time"))
     return reduce(DataFrame.unionByName, parts)
 
 # Reference statements in DuckDB SQL over the raw tables, default parameters.
