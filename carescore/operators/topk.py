@@ -21,13 +21,19 @@ def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int
                     salt_cols: list[str] | None = None) -> DataFrame:
     """Rows ranked 1..n within each group of ``keys`` by ``order``; adds ``rank_col`` (INT).
 
-    ``n`` may be a column (per-row limit, e.g. per source).  The salt is a hash
-    of ``salt_cols`` (default: every column), so it is the same on every run
-    and does not depend on partitioning; any salt gives the exact top n, the
-    columns only decide how evenly a large group spreads.
+    ``n`` may be a column (per-row limit, e.g. per source).  Any salt gives the
+    exact top n; the salt only decides how evenly a large group spreads.  By
+    default it is a hash of each row's position in its input split, so even
+    millions of identical copies of one row spread over all buckets; rows that
+    tie on every ordering column are interchangeable, so the result does not
+    depend on which copy lands where.  ``salt_cols`` hashes chosen columns
+    instead.
     """
     limit = n if isinstance(n, Column) else F.lit(n)
-    salt = F.xxhash64(*[F.col(c) for c in (salt_cols or df.columns)])
+    if salt_cols:
+        salt = F.xxhash64(*[F.col(c) for c in salt_cols])
+    else:
+        salt = F.xxhash64(F.monotonically_increasing_id())
     salted = df.withColumn("_salt", F.pmod(salt, F.lit(buckets)))
     first = Window.partitionBy(*keys, "_salt").orderBy(*order)
     pruned = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= limit).drop("_r", "_salt")
