@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 import carescore
 
+BATCH_BYTES = 4 << 20
+
 _shipped: set[str] = set()
 
 
@@ -29,7 +32,20 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``BATCH_BYTES`` at most, or of one row; nothing is copied."""
+    for batch in batches:
+        if batch.nbytes <= BATCH_BYTES or batch.num_rows == 1:
+            yield batch
+        else:
+            half = batch.num_rows // 2
+            yield from small_batches(iter((batch.slice(0, half), batch.slice(half))))
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` for functions that use this package's modules."""
+    """``df.mapInArrow`` for functions that use this package's modules.
+
+    They get small batches, so that arrays of several times a batch's size do no harm.
+    """
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(lambda batches: function(small_batches(batches)), schema)

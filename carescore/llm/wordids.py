@@ -29,7 +29,7 @@ class WordIds:
     """
 
     def __init__(self, encode_words: Callable[[list[str], bool], list], encode_text: Callable[[str], list[int]],
-                 opening_differs: bool, capacity: int = 2_000_000):
+                 opening_differs: bool, capacity: int = 1_000_000):
         self.encode_words, self.encode_text = encode_words, encode_text
         self.opening_differs, self.capacity = opening_differs, capacity
         self._forget()
