@@ -1,7 +1,8 @@
 """Links between all documents whose word n-grams are alike: a grouped prefix join.
 
-Two sets with a Jaccard similarity of at least t share a token within their first
-n - ceil(t n) + 1 tokens, under any order of tokens.  So only these prefixes meet.
+Two sets with a Jaccard similarity of at least t share k tokens (or all they must share)
+within their first n - ceil(t n) + k tokens, under any order of tokens.  So only these
+prefixes meet, and only pairs with k common tokens there go on.
 
 * Documents with equal sets become one class, classes with equal prefixes and sizes one
   group; groups meet, and only the groups that pass are expanded into classes again.
@@ -29,6 +30,8 @@ from carescore.llm.textbatch import hash_words, mix, shingles, split_words, text
 WORDS = 4
 PERCENT = 85
 FREQUENT = 64  # groups
+BLOCK = 500
+SHARED = 4  # common tokens that prefixes must have
 MAX_FREQUENT = 200_000  # how many tokens are put last; it bounds the broadcast, not the result
 
 
@@ -41,7 +44,7 @@ def distinct_shingles(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def _prefix_size(n: int, percent: int) -> int:
-    return n - -(-percent * n // 100) + 1
+    return min(n, n - -(-percent * n // 100) + SHARED)
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -49,21 +52,17 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def frequent_tokens(rows: DataFrame, words: int, percent: int) -> np.ndarray:
-    """Tokens at the front of many sets, in ascending order.
+    """Tokens of many sets, in ascending order.
 
-    Each task reports the tokens that it saw twice or more.  A token may be missed if no
-    task did; the result only sets an order, so nothing else depends on it.
+    Counts the tokens that are in two or more sets of a batch.  A token may be missed if its
+    sets lie far apart; the result only sets an order, so nothing else depends on it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, tokens = set(), [np.zeros(0, np.uint64)]
         for batch in batches:
-            for s in distinct_shingles(batch.column(1), words):
-                if len(s) and (mark := (len(s), int(s[0]), int(s[-1]))) not in seen:  # copies count once
-                    seen.add(mark)
-                    tokens.append(s[:2 * _prefix_size(len(s), percent)])
-        keys, n = np.unique(np.concatenate(tokens), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
+            sets = {(len(s), int(s[0]), int(s[-1])): s for s in distinct_shingles(batch.column(1), words) if len(s)}  # copies count once
+            keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
 
     counts = map_batches(rows, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counts.where(F.col("n") > FREQUENT).orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).select("token").toPandas()
@@ -100,34 +99,49 @@ def _alike_in_size(percent: int):
 
 
 def _rare_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups with a rare token in common; each token has few groups."""
-    met = groups.select("front", "n", F.explode("tokens").alias("token")).groupBy("token").agg(F.collect_list(F.struct("front", "n")).alias("groups")).where(F.size("groups") > 1)
+    """Pairs of groups with enough rare tokens in common; each token has few groups.
+
+    Where both have frequent tokens in front too, one rare token is enough.
+    """
+    of_group = F.struct("front", "n", (F.size("frequent") > 0).alias("often"))
+    met = groups.select(of_group.alias("group"), F.explode("tokens").alias("token")).groupBy("token").agg(F.collect_list("group").alias("groups")).where(F.size("groups") > 1)
     left = met.select("groups", F.explode("groups").alias("x"))
-    pairs = left.select("x.*", F.explode(F.filter("groups", lambda y: (y["front"] > F.col("x.front")) & (100 * F.least(y["n"], F.col("x.n")) >= percent * F.greatest(y["n"], F.col("x.n"))))).alias("y"))
-    return pairs.select(F.col("front").alias("g"), F.col("y.front").alias("h"))
+    alike = lambda y: (y["front"] > F.col("x.front")) & (100 * F.least(y["n"], F.col("x.n")) >= percent * F.greatest(y["n"], F.col("x.n")))
+    pairs = left.select("x", F.explode(F.filter("groups", alike)).alias("y"))
+    pairs = pairs.groupBy(F.col("x.front").alias("g"), F.col("y.front").alias("h"), F.greatest("x.n", "y.n").alias("n"), (F.col("x.often") & F.col("y.often")).alias("often")).count()
+    return pairs.where(f"often or count >= least({SHARED}, ceil({percent} * n / 100))").select("g", "h")
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs of classes ``a``, ``b`` whose whole sets are alike."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    """The pairs of classes ``a``, ``b`` whose whole sets are alike.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in distinct_shingles(batch.column(1), words)], pa.binary())], ["id", "set"])
-
-    known = map_batches(rows.join(nodes, "id"), sets, "id long, set binary").dropDuplicates(["id"]).checkpoint()
+    Sets travel by blocks, not by pairs: classes that meet the same smallest class are
+    neighbours, neighbours form blocks of about ``BLOCK`` sets, and a task compares the
+    pairs between two blocks.
+    """
+    ends = pairs.union(pairs.select("b", "a")).toDF("id", "other").groupBy("id").agg(F.least("id", F.min("other")).alias("near"))
+    parts = F.ceil(F.col("count") / BLOCK)
+    nodes = ends.join(ends.groupBy("near").count(), "near").select("id", F.xxhash64("near", F.pmod(F.xxhash64("id"), parts)).alias("block")).checkpoint()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    joined = pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return map_batches(joined, compare, "a long, b long")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in distinct_shingles(batch.column(1), words)], pa.binary()), batch.column(2)], ["id", "set", "block"])
+
+    known = map_batches(rows.join(nodes, "id").select("id", "text", "block"), sets, "id long, set binary, block long")
+    placed = pairs.join(nodes.toDF("a", "p"), "a").join(nodes.toDF("b", "q"), "b").withColumn("cell", F.xxhash64(F.least("p", "q"), F.greatest("p", "q")))
+    sent = known.join(placed.select(F.col("cell").alias("to"), F.explode(F.array("p", "q")).alias("block")).distinct(), "block").select("to", "id", "set")
+
+    def compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        by_id = {i: np.frombuffer(s, np.uint64) for i, s in zip(sets["id"].to_pylist(), sets["set"].to_pylist())}
+        keep = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            x, y = by_id[a], by_id[b]
+            both = np.sort(np.concatenate((x, y)))
+            both = int(np.count_nonzero(both[1:] == both[:-1]))
+            keep.append(100 * both >= percent * (len(x) + len(y) - both))
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return placed.select("cell", "a", "b").groupBy("cell").cogroup(sent.groupBy("to")).applyInArrow(compare, "a long, b long")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
