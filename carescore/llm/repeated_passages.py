@@ -153,7 +153,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     share an id are not earlier than each other.
     """
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
-    marked = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key")).join(repeated_ranges(rows), "key", "left")
+    # The same rows go through both joins, so they are shuffled once.
+    marked = rows.join(repeated_ranges(rows), "key", "left").withColumn("doc_id", F.nullif("id", F.lit(_NO_ID)))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
