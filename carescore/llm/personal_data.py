@@ -181,6 +181,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def personal_data_in_documents(spark, base_dir: str) -> DataFrame:
     """Counts and positions of personal data in all documents."""
     found = find_personal_data(spark.read.parquet(f"{base_dir}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in KINDS]
     listed = lambda column: F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
