@@ -174,7 +174,8 @@ def keep_good_texts(docs: DataFrame, text_col: str = "text", min_probability: fl
     Null and empty texts have no words and go; repeated rows are judged alike and all stay
     or all go; an empty table stays empty.
     """
-    found = measured(docs, text_col, docs.columns)
+    # Written once, or the optimizer would repeat the measures in every rule.
+    found = measured(docs, text_col, docs.columns).checkpoint()
     return judged(found, fit_rules(found), min_probability).where("kept").select("row.*")
 
 
