@@ -35,6 +35,8 @@ SOURCE_REASONS = {
     "activities": ["status_rejected", "missing_userid", "bad_time"],
 }
 MINUTES_TYPE = "decimal(18,6)"
+# One row's time is exact up to this many hours; what goes beyond is kept as a DOUBLE.
+LONGEST_HOURS = 10_000
 
 
 def _first_reason(*pairs) -> Column:
@@ -48,6 +50,8 @@ def tag_calls(calls: DataFrame, keys=()) -> DataFrame:
     """Raw calls with cleaned values and their drop reason (NULL when kept)."""
     dur = clean_text(F.col("call_duration"))
     plain = dur.rlike(PLAIN_NUMBER)
+    minutes = dur.try_cast("double")
+    longest = LONGEST_HOURS * 60
     return calls.select(
         *keys,
         F.lit(None).cast("long").alias("ticket_id"),
@@ -55,9 +59,11 @@ def tag_calls(calls: DataFrame, keys=()) -> DataFrame:
         fmt_time(F.col("entry_time")).alias("raw_time"),
         clean_text(F.col("userid")).alias("userid"),
         F.col("entry_time"),
-        F.when(plain, dur.try_cast("double") / F.lit(60.0)).otherwise(F.lit(0.0)).alias("hours"),
+        F.when(plain, minutes / F.lit(60.0)).otherwise(F.lit(0.0)).alias("hours"),
         # Exact call time in millionths of a minute, for exact scores and sums.
-        F.when(plain, (dur.try_cast(MINUTES_TYPE) * F.lit(1_000_000)).cast("long"))
+        F.when(plain & (minutes > longest), F.lit(longest * 1_000_000))
+        .when(plain & (minutes < -longest), F.lit(-longest * 1_000_000))
+        .when(plain, (dur.try_cast(MINUTES_TYPE) * F.lit(1_000_000)).cast("long"))
         .otherwise(F.lit(0)).alias("umin"),
         clean_label(F.col("call_detail_log_group")).alias("call_group"),
         clean_label(F.col("master_fault_type")).alias("master_fault_type"),
