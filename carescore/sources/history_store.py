@@ -1,20 +1,20 @@
-"""The score history store: one Parquet table partitioned by run day and run time.
+"""The score history store: one Parquet table partitioned by run day, run time and attempt.
 
 Layout under the store path::
 
-    runs/run_day=YYYY-MM-DD/run_time=HHMMSSffffff/part-*.parquet   score rows
-    _runlog/run_key=.../part-*.parquet                             recorded runs
+    runs/run_day=YYYY-MM-DD/run_time=HHMMSSffffff/attempt=.../part-*.parquet   score rows
+    runlog/part-*.parquet                                                      recorded runs
 
-A run is published in two steps: its rows are written with dynamic partition
-overwrite (only that run's partition is replaced, so a rerun of the same run
-time leaves one copy), and only then is the run recorded in the run log.
-Readers take only recorded runs, so rows of an attempt that stopped half way
-are never visible, and the next attempt of the same run replaces them.
+A run is published in two steps: its rows are written to a partition of their
+own attempt, and only then is that attempt recorded in the run log.  Of each run
+time, readers take the attempt recorded last.  So an attempt that stops half way
+is never visible and never counted, and the run it was to replace stays whole.
+Nothing is overwritten or removed; files of replaced attempts remain.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,7 @@ def _stored_fields() -> list[tuple[str, str]]:
     return fields
 
 
+PARTITION_COLUMNS = ["run_day", "run_time", "attempt"]
 STORED_FIELDS = _stored_fields()
 STORED_DDL = ", ".join(f"{n} {t}" for n, t in STORED_FIELDS)
 
@@ -53,10 +54,6 @@ def _run_time():
     return F.date_format(F.col("run_date"), "HHmmssSSSSSS")
 
 
-def _run_key():
-    return F.date_format(F.col("run_date"), "yyyyMMdd'T'HHmmssSSSSSS")
-
-
 class HistoryStore:
     """A partitioned score history at ``path`` (any Hadoop-compatible folder)."""
 
@@ -70,7 +67,7 @@ class HistoryStore:
 
     @property
     def log_path(self) -> str:
-        return f"{self.path}/_runlog"
+        return f"{self.path}/runlog"
 
     def _read(self, path: str, ddl: str, **options) -> DataFrame | None:
         """The Parquet data at ``path`` with schema ``ddl``, or None when nothing was written there yet."""
@@ -81,99 +78,70 @@ class HistoryStore:
                 return None
             raise
 
-    def _write_rows(self, rows: DataFrame) -> None:
+    def _write_rows(self, rows: DataFrame) -> str:
+        """Write score rows as a new attempt, which readers do not see yet; returns its name."""
+        attempt = uuid.uuid4().hex
         have = set(rows.columns)
         rows = rows.select(*[F.col(n) if n in have else F.lit(None).cast(t).alias(n) for n, t in STORED_FIELDS])
-        (rows.withColumn("run_day", _run_day()).withColumn("run_time", _run_time())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_day", "run_time").parquet(self.runs_path))
-
-    def _record(self, runs: DataFrame) -> None:
-        """Record runs (run_date, rows) in the run log; rewriting a run's entry replaces it."""
-        (runs.select(_run_key().alias("run_key"), "run_date", F.col("rows").cast("long").alias("rows"),
-                     F.current_timestamp().alias("recorded_at"))
-         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_key").parquet(self.log_path))
+        (rows.withColumns({"run_day": _run_day(), "run_time": _run_time(), "attempt": F.lit(attempt)})
+         .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.runs_path))
+        return attempt
+
+    def _record(self, attempt: str) -> int:
+        """Record every run that the attempt wrote rows for; returns the number of those rows."""
+        written = self._stored_rows().where(F.col("attempt") == attempt)
+        runs = written.groupBy("run_date", "attempt").agg(F.count(F.lit(1)).alias("rows"))
+        runs.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.log_path)
+        return self._log().where(F.col("attempt") == attempt).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+    def _log(self) -> DataFrame:
+        ddl = "run_date TIMESTAMP_NTZ, attempt STRING, rows BIGINT, recorded_at TIMESTAMP"
+        log = self._read(self.log_path, ddl)
+        return self.spark.createDataFrame([], ddl) if log is None else log
+
+    def _recorded(self) -> DataFrame:
+        """The attempt that counts for each run."""
+        last = self._log().groupBy("run_date").agg(F.max(F.struct("recorded_at", "attempt", "rows")).alias("last"))
+        return last.select("run_date", "last.attempt", "last.rows")
 
     def recorded_runs(self) -> DataFrame:
         """The recorded runs: run_date and row count."""
-        log = self._read(self.log_path, "run_date TIMESTAMP_NTZ, rows BIGINT, recorded_at TIMESTAMP, run_key STRING")
-        if log is None:
-            return self.spark.createDataFrame([], "run_date TIMESTAMP_NTZ, rows BIGINT")
-        return log.select("run_date", "rows")
+        return self._recorded().select("run_date", "rows")
 
-    def _stored_rows(self, extra: bool = False) -> DataFrame | None:
-        df = self._read(self.runs_path, STORED_DDL + ", run_day STRING, run_time STRING", basePath=self.runs_path)
-        if df is None:
-            return None
-        return df if extra else df.drop("run_day", "run_time")
-
-    _schema_ddl = ("userid STRING, total_tickets BIGINT, total_outages BIGINT, total_activities BIGINT, "
-                   "total_calls BIGINT, predicted_score DOUBLE, score_category STRING, run_date TIMESTAMP_NTZ")
+    def _stored_rows(self) -> DataFrame:
+        """The rows of all attempts, recorded or not, with their partition columns."""
+        ddl = STORED_DDL + "".join(f", {c} STRING" for c in PARTITION_COLUMNS)
+        rows = self._read(self.runs_path, ddl, basePath=self.runs_path)
+        return self.spark.createDataFrame([], ddl) if rows is None else rows
 
     def read(self, all_columns: bool = False) -> DataFrame:
         """History rows of recorded runs only: the eight history columns, or every stored score column."""
         cols = [n for n, _ in STORED_FIELDS] if all_columns else HISTORY_COLUMNS
-        rows = self._stored_rows()
-        if rows is None:
-            return self.spark.createDataFrame([], STORED_DDL).select(*cols)
-        return rows.join(self.recorded_runs().select("run_date"), "run_date", "left_semi").select(*cols)
+        recorded = self._recorded().select(_run_day().alias("run_day"), _run_time().alias("run_time"), "attempt")
+        return self._stored_rows().join(recorded, PARTITION_COLUMNS, "left_semi").select(*cols)
 
     def run_rows(self, run_date) -> DataFrame:
-        """Stored rows of one run, recorded or not (partition-pruned read)."""
-        rows = self._stored_rows(extra=True)
+        """The rows of one recorded run (partition-pruned read)."""
         t = F.lit(str(run_date)).cast("timestamp_ntz")
-        if rows is None:
-            return self.spark.createDataFrame([], self._schema_ddl)
-        day = F.date_format(t, "yyyy-MM-dd")
-        tm = F.date_format(t, "HHmmssSSSSSS")
-        return rows.where((F.col("run_day") == day) & (F.col("run_time") == tm)).select(*HISTORY_COLUMNS)
+        day, time = F.date_format(t, "yyyy-MM-dd"), F.date_format(t, "HHmmssSSSSSS")
+        recorded = self._recorded().where(F.col("run_date") == t).select("attempt")
+        rows = self._stored_rows().where((F.col("run_day") == day) & (F.col("run_time") == time))
+        return rows.join(recorded, "attempt", "left_semi").select(*HISTORY_COLUMNS)
 
     def import_history(self, history: DataFrame) -> None:
         """Bring an existing flat history table into the store, each run recorded.
 
         Score columns the table lacks are stored as NULL for those runs.
         """
-        self._write_rows(history)
-        self._record(self._stored_rows().groupBy("run_date").agg(F.count(F.lit(1)).alias("rows")))
+        self._record(self._write_rows(history))
 
-    def publish(self, scores: DataFrame, run_date) -> int:
-        """Write one run's rows, then record it; returns the rows written (0: nothing recorded).
+    def publish(self, scores: DataFrame) -> int:
+        """Write the rows of one or more runs, then record them; returns the rows written (0: nothing recorded).
 
-        ``scores`` must carry ``run_date`` equal to the run time for every row;
-        every score column it has is stored.
-        A rerun with the same run time replaces the earlier copy.
-        """
-        self._write_rows(scores)
-        written = self.run_rows(run_date).count()
-        if written > 0:
-            run = self.spark.createDataFrame([(str(run_date), written)], "t STRING, rows BIGINT")
-            self._record(run.select(F.col("t").cast("timestamp_ntz").alias("run_date"), "rows"))
-        return written
-
-    def publish_runs(self, scores: DataFrame, run_times) -> DataFrame:
-        """Write the rows of several runs in one job, then record each listed run that has rows.
-
-        The row counts are read back from the written partitions of just those
-        runs (the scores are not computed a second time).
+        ``scores`` carries the run time in ``run_date``; every score column it has is
+        stored.  A rerun with the same run time takes the place of the earlier one.
         """
-        self._write_rows(scores)
-        stored = self._stored_rows(extra=True)
-        if stored is None:
-            return self.recorded_runs()
-        wanted = [(f"{t:%Y-%m-%d}", f"{t:%H%M%S%f}") for t in
-                  (dt.datetime.fromisoformat(str(x)) for x in run_times)]
-        cond = None
-        for day, tm in wanted:
-            c = (F.col("run_day") == day) & (F.col("run_time") == tm)
-            cond = c if cond is None else cond | c
-        written = stored.where(cond).groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
-        counts = written.collect()
-        if counts:
-            runs = self.spark.createDataFrame([(r["run_date"], r["rows"]) for r in counts],
-                                              "run_date TIMESTAMP_NTZ, rows BIGINT")
-            self._record(runs)
-        return self.recorded_runs()
+        return self._record(self._write_rows(scores))
 
 
 def write_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
