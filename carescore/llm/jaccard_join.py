@@ -8,8 +8,9 @@ prefixes meet, and only pairs with k common tokens there go on.
   group; groups meet, and only the groups that pass are expanded into classes again.
 * Frequent tokens come last in the order, which keeps them out of most prefixes.
 * Where a frequent token is in a prefix still, as among thousands of near copies, its groups
-  first meet its smallest group only.  What that links needs no further comparison; only
-  pairs that are still apart meet in a second round.  So no link between components is lost.
+  first meet its hub only: the group with the fewest rare tokens, which is the least edited
+  of near copies.  What that links needs no further comparison; only pairs that are still
+  apart meet in a second round.  So no link between components is lost.
 
 Candidates are verified on the whole sets.
 """
@@ -94,22 +95,31 @@ def sketch_sets(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return map_batches(rows, sketch, "id long, n long, same long, front long, tokens array<long>, frequent array<long>")
 
 
-def _alike_in_size(percent: int):
-    return 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+def _room(percent: int, free: str = "n - size(tokens)"):
+    """The size up to which another set can be alike, if at most ``free`` tokens are common to both."""
+    return F.expr(f"({free}) * {100 + percent} div {percent} - n")
 
 
 def _rare_pairs(groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups with enough rare tokens in common; each token has few groups.
 
-    Where both have frequent tokens in front too, one rare token is enough.
+    A prefix with a frequent token has all rare tokens of its set.  Where both are such, the
+    rare tokens in common and all frequent ones bound the overlap.
     """
-    of_group = F.struct("front", "n", (F.size("frequent") > 0).alias("often"))
-    met = groups.select(of_group.alias("group"), F.explode("tokens").alias("token")).groupBy("token").agg(F.collect_list("group").alias("groups")).where(F.size("groups") > 1)
+    groups = groups.withColumn("late", F.expr("if(size(frequent) > 0, n - size(tokens), null)"))
+    met = groups.select(F.struct("front", "n", "late").alias("group"), F.explode("tokens").alias("token")).groupBy("token").agg(F.collect_list("group").alias("groups")).where(F.size("groups") > 1)
     left = met.select("groups", F.explode("groups").alias("x"))
     alike = lambda y: (y["front"] > F.col("x.front")) & (100 * F.least(y["n"], F.col("x.n")) >= percent * F.greatest(y["n"], F.col("x.n")))
-    pairs = left.select("x", F.explode(F.filter("groups", alike)).alias("y"))
-    pairs = pairs.groupBy(F.col("x.front").alias("g"), F.col("y.front").alias("h"), F.greatest("x.n", "y.n").alias("n"), (F.col("x.often") & F.col("y.often")).alias("often")).count()
-    return pairs.where(f"often or count >= least({SHARED}, ceil({percent} * n / 100))").select("g", "h")
+    pairs = left.select("x", F.explode(F.filter("groups", alike)).alias("y")).groupBy("x", "y").count()
+    bounded = f"(least(x.late, y.late) + count) * {100 + percent} >= {percent} * (x.n + y.n)"
+    enough = f"count >= least({SHARED}, ceil({percent} * greatest(x.n, y.n) / 100))"
+    return pairs.where(f"if(x.late is not null and y.late is not null, {bounded}, {enough})").select(F.col("x.front").alias("g"), F.col("y.front").alias("h"))
+
+
+def _still_open(held: DataFrame) -> DataFrame:
+    """The rows whose token has several components and a set small enough for them."""
+    tokens = held.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least")).where("low != high")
+    return held.join(tokens, "token").where("least <= room").select(held.columns)
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
@@ -156,9 +166,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     filled = sketched.where((F.col("n") > 0) & F.col("id").isNotNull())
     classes = filled.groupBy("same", "n").agg(F.min("id").alias("a"), F.min_by(F.struct("front", "tokens", "frequent"), "id").alias("x")).select("a", "same", "n", "x.*").checkpoint()
     groups = classes.groupBy("front", "n").agg(F.first("tokens").alias("tokens"), F.first("frequent").alias("frequent"))
-    often = groups.select("front", "n", F.explode("frequent").alias("token"))
-    hubs = often.groupBy("token").agg(F.min(F.struct("front", "n")).alias("hub")).select("token", F.col("hub.front").alias("g"), F.col("hub.n").alias("m"))
-    stars = often.join(hubs, "token").where((F.col("front") != F.col("g")) & _alike_in_size(percent)).select("g", F.col("front").alias("h"))
+    often = groups.select("front", "n", F.size("tokens").alias("rare"), _room(percent).alias("room"), F.explode("frequent").alias("token"))
+    hubs = often.groupBy("token").agg(F.min(F.struct("rare", "front", "n", "room")).alias("hub")).select("token", "hub.front", "hub.n", "hub.room").toDF("token", "g", "m", "space")
+    stars = often.join(hubs, "token").where("front != g and m <= room and n <= space").select("g", F.col("front").alias("h"))
     members = classes.select("front", "a")
     met = _rare_pairs(groups, percent).union(stars).distinct()
     pairs = met.join(members.toDF("g", "a"), "g").join(members.toDF("h", "b"), "h").select("a", "b")
@@ -166,13 +176,13 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = _verified(pairs.union(inside).distinct().checkpoint(), rows, words, percent).checkpoint()
     labels = connected_components(links)
 
-    # Second round: what shares a frequent token, or a group, and is still apart.
+    # Second round: what shares frequent tokens alone, or a group, and is still apart.
     placed = classes.join(labels.toDF("a", "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    held = placed.select("a", "n", "component", F.explode(F.array_append("frequent", F.col("front"))).alias("token"))
-    open_tokens = held.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
-    held = held.join(open_tokens, "token")
-    other = held.select("token", F.col("a").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    apart = held.join(other, "token").where((F.col("component") < F.col("other")) & _alike_in_size(percent)).select("a", "b").distinct().checkpoint()
+    late = placed.select("a", "n", "component", _room(percent).alias("room"), F.explode("frequent").alias("token"))
+    held = late.union(placed.select("a", "n", "component", _room(percent, "n"), "front"))
+    held = _still_open(_still_open(held))  # the first pass often leaves one component to a token
+    other = held.toDF("b", "m", "other", "space", "token")
+    apart = held.join(other, "token").where("component < other and m <= room and n <= space").select("a", "b").distinct().checkpoint()
     if not apart.isEmpty():
         links = links.union(_verified(apart, rows, words, percent)).checkpoint()
         labels = connected_components(links)
