@@ -1,14 +1,19 @@
-"""Removes passages of several lines that occur elsewhere in the corpus.
+"""Removes passages of two or more lines that the corpus has at an earlier place.
 
-A text is cut into chunks of lines where a rolling hash over two line hashes says so, so
-that an inserted line moves the cuts next to it only.  Of each chunk of two or more lines
-the corpus keeps the first occurrence (lowest document id, then position).  Chunks count as
-repeated only if all texts behind one hash are the same bytes.
+Two neighbouring lines are a pair.  A line goes if a pair it belongs to also stands at an
+earlier place (lower document id, then position), so a passage goes from its first line to
+its last, however short it is; an equal line stays at an earlier place.
+
+Pairs are looked up in two steps.  A text is cut into chunks of pairs where a pair's own
+digest says so, so that an inserted line moves the cuts next to it only.  Of equal chunks
+all but the first go as a whole, which settles copies; only the pairs of different chunks
+are compared one by one.  Digests of 128 bits (BLAKE2b) stand for the bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,82 +22,106 @@ from pyspark.sql import functions as F
 
 from carescore.llm.personal_data import row_key
 from carescore.llm.tasks import map_batches
-from carescore.llm.textbatch import Words, hash_words, mix, split_words, text_bytes
+from carescore.llm.textbatch import Words, split_words, text_bytes
 
-MEAN_LINES = 4
+MEAN_PAIRS = 4
 _LINE_BYTES = np.ones(256, dtype=bool)
 _LINE_BYTES[0x0A] = False
+_PAIR = np.dtype([("a", np.int64), ("b", np.int64)])
 
 
-def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of two or more lines: their text, start, end (bytes in the batch) and hash; and where each text starts."""
+def _lines(texts: pa.Array) -> tuple[bytes, Words]:
     data, offsets = text_bytes(texts)
-    lines = split_words(data, offsets, _LINE_BYTES)
-    hashes, text = hash_words(data, lines), lines.text_of()
-    ends = np.ones(len(hashes), dtype=bool)  # whether a chunk ends with this line
-    ends[:-1] = text[1:] != text[:-1]
-    inside = ~ends
-    inside[1:] &= text[1:] == text[:-1]
-    inside[:1] = False
-    at = np.flatnonzero(inside)
-    ends[at] = mix(hashes[at - 1] * np.uint64(3) + hashes[at]) % np.uint64(MEAN_LINES) == 0
-    last = np.flatnonzero(ends)
+    return data.tobytes(), split_words(data, offsets, _LINE_BYTES)
+
+
+def _digests(raw: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join([blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), end.tolist())]), _PAIR)
+
+
+def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Chunks of pairs: their text, the number of their first line in it, their digest and those of their pairs."""
+    raw, lines = _lines(texts)
+    text = lines.text_of()
+    at = np.flatnonzero(text[1:] == text[:-1])  # the first line of each pair
+    pairs = _digests(raw, lines.start[at], lines.end[at + 1])
+    closes = pairs["a"] % MEAN_PAIRS == 0
+    closes[:-1] |= text[at[1:]] != text[at[:-1]]
+    closes[-1:] = True
+    last = np.flatnonzero(closes)
     first = np.concatenate(([0], last[:-1] + 1)) if len(last) else last
-    many = last > first
-    first, last = first[many], last[many]
-    chunks = Words(lines.start[first], lines.end[last], lines.first)
-    return text[first], chunks.start, chunks.end, hash_words(data, chunks), offsets
+    owner = text[at[first]]
+    listed = [pairs[a:b + 1].tobytes() for a, b in zip(first.tolist(), last.tolist())]
+    return owner, at[first] - lines.first[owner], _digests(raw, lines.start[at[first]], lines.end[at[last] + 1]), listed
 
 
-def _chunk_rows(docs: DataFrame, id_col: str, text_col: str, with_text: bool) -> DataFrame:
+def _chunk_rows(docs: DataFrame, id_col: str, text_col: str, with_pairs: bool) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, start, end, hashes, offsets = chunks_of(batch.column(2))
-            columns = [pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(start - offsets[text]), pa.array(end - offsets[text])]
-            if with_text:
-                raw = text_bytes(batch.column(2))[0].tobytes()
-                columns.append(pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, ["hash", "key", "id", "start", "end", "chunk"][:len(columns)])
+            text, line, digests, pairs = chunks_of(batch.column(2))
+            columns = [pa.array(digests["a"].copy()), pa.array(digests["b"].copy()), batch.column(1).take(pa.array(text)), batch.column(0).take(pa.array(text)), pa.array(line, pa.int32())]
+            columns.append(pa.array(pairs, pa.binary()) if with_pairs else pa.array([len(p) // _PAIR.itemsize for p in pairs], pa.int32()))
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "id", "key", "line", "pairs"])
 
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.col(text_col))
-    return map_batches(rows, cut, "hash long, key long, id long, start long, end long" + ", chunk binary" * with_text)
+    return map_batches(rows, cut, "a long, b long, id long, key long, line int, pairs " + ("binary" if with_pairs else "int"))
+
+
+def _pair_rows(chunks: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch.column(3).to_pylist()
+            n = np.array([len(p) // _PAIR.itemsize for p in listed], dtype=np.int64)
+            pairs = np.frombuffer(b"".join(listed), _PAIR)
+            chunk = np.repeat(np.arange(len(n)), n)
+            line = np.arange(len(chunk)) - (np.cumsum(n) - n)[chunk] + batch.column(2).to_numpy()[chunk]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs["a"].copy()), pa.array(pairs["b"].copy()), *(batch.column(i).take(pa.array(chunk)) for i in (0, 1)), pa.array(line, pa.int32())], ["a", "b", "id", "key", "line"])
+
+    return map_batches(chunks.select("id", "key", "line", "pairs"), unpack, "a long, b long, id long, key long, line int")
 
 
-def repeated_chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``key`` and ``cuts``: the byte ranges that go from each document that loses some."""
-    place = F.struct("id", "key", "start")
-    texts = _chunk_rows(docs, id_col, text_col, with_text=True)
-    known = texts.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
-    repeated = known.where((F.col("kept") != F.col("last")) & (F.col("low") == F.col("high"))).select("hash", "kept")
-    spare = _chunk_rows(docs, id_col, text_col, with_text=False).join(repeated, "hash").where(place != F.col("kept"))
-    return spare.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+def repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``key`` and ``gone``: the line numbers and counts of the repeated pairs of each document that has some."""
+    place = F.struct("id", "key", "line")
+    kinds = _chunk_rows(docs, id_col, text_col, with_pairs=True).groupBy("a", "b").agg(F.min(F.struct("id", "key", "line", "pairs")).alias("kept"), F.max(place).alias("last")).checkpoint()
+    kept = F.struct("kept.id", "kept.key", "kept.line")
+    copied = kinds.select("a", "b", kept.alias("kept"), "last").where("kept != last").select("a", "b", "kept")
+    copies = _chunk_rows(docs, id_col, text_col, with_pairs=False).join(copied, ["a", "b"]).where(place != F.col("kept")).select("key", "line", "pairs")
+    pairs = _pair_rows(kinds.select("kept.*"))
+    known = pairs.groupBy("a", "b").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("a", "b", "kept")
+    single = pairs.join(known, ["a", "b"]).where(place != F.col("kept")).select("key", "line", F.lit(1).alias("pairs"))
+    return copies.union(single).groupBy("key").agg(F.collect_set(F.struct("line", "pairs")).alias("gone"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None) -> DataFrame:
-    """The same rows and columns, without the lines of repeated chunks.
+    """The same rows and columns, without the lines of repeated passages.
 
     Null texts stay null; a text all of whose lines are repeated becomes empty; rows equal
     in id and text are one document, which keeps what it was first with.  ``count_col``
-    names a column to add with the number of chunks removed.
+    names a column to add with the number of stretches of lines removed.
     """
     struct = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(struct, row_key(id_col, text_col).alias("key")).join(repeated_chunks(docs, id_col, text_col), "key", "left")
+    rows = docs.select(struct, row_key(id_col, text_col).alias("key")).join(repeated_lines(docs, id_col, text_col), "key", "left")
     kind = docs.select(struct).schema["row"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            cuts = batch.column(2).to_pylist()
-            for i, ranges in enumerate(cuts):
-                if ranges:
-                    raw, parts, at = texts[i].encode(), [], 0
-                    for r in ranges:
-                        parts.append(raw[at:r["start"]])
-                        at = r["end"] + (raw[r["end"]:r["end"] + 1] == b"\n")
+            texts, counts = batch.column(1).to_pylist(), [0] * batch.num_rows
+            for i, found in enumerate(batch.column(2).to_pylist()):
+                if found:
+                    raw, lines = _lines(pa.array([texts[i]]))
+                    gone = np.zeros(len(lines.start) + 2, dtype=np.int8)  # one more at either end
+                    for x in found:
+                        gone[x["line"] + 1:x["line"] + x["pairs"] + 2] = 1
+                    edges = np.flatnonzero(np.diff(gone)).reshape(-1, 2)
+                    parts, at, counts[i] = [], 0, len(edges)
+                    for a, b in zip(lines.start[edges[:, 0]].tolist(), lines.end[edges[:, 1] - 1].tolist()):
+                        parts.append(raw[at:a])
+                        at = b + (raw[b:b + 1] == b"\n")
                     texts[i] = b"".join([*parts, raw[at:]]).decode()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array([len(c or ()) for c in cuts], pa.int64())], ["row", "text", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["row", "text", "n"])
 
-    done = map_batches(rows.select("row", F.col(f"row.`{text_col}`").alias("text"), "cuts"), cut, f"row {kind}, text string, n long")
+    done = map_batches(rows.select("row", F.col(f"row.`{text_col}`").alias("text"), "gone"), cut, f"row {kind}, text string, n long")
     columns = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     return done.select(*columns, *([F.col("n").alias(count_col)] if count_col else []))
 

@@ -62,3 +62,26 @@ def test_repeated_chunks_go_but_for_the_first(spark):
         assert [x for x in left if x not in passage] == own and len(left) - len(own) < 20
     assert len(texts[60].split("\n")) < 15
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_passages_go_from_their_first_line_to_their_last(spark):
+    pick = random.Random(6)
+    line = lambda: " ".join(pick.choice("abcdefghij") * 3 for _ in range(12))
+    passages = [[line() for _ in range(n)] for n in (2, 2, 3, 4, 5, 7)]
+    rows = []
+    for i in range(60):
+        lines = [line()]
+        for _ in range(pick.randrange(4)):
+            lines += pick.choice(passages) + [line() for _ in range(pick.randrange(3))]
+        rows.append((i, "\n".join(lines)))
+    rows += [(60, rows[7][1]), (61, "\n".join(["same"] * 5)), (62, "é\nsame\nsame\nü")]
+    seen, expected = set(), {}
+    for i, text in rows:
+        lines = text.split("\n")
+        gone = set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {k, k + 1} if pair in seen else set()
+            seen.add(pair)
+        expected[i] = [x for k, x in enumerate(lines) if k not in gone]
+    done = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: [x for x in r.text.split("\n") if x] for r in done.collect()} == expected
