@@ -6,8 +6,9 @@ depth with several documents below them are the repeats.  The tree is built in p
 * Each window of fifty words belongs to its smallest eight-word run (by hash), so equal
   windows meet in the same part, whatever surrounds them.  Neighbouring windows with the
   same run travel as one segment.
-* Of equal segments only the smallest document's counts; the others are repeats as a whole.
-  This holds for copies without building anything.
+* Of equal segments one in the smallest document is looked at; those in later documents are
+  repeats as a whole.  This holds for copies without building anything.  What is found in the
+  one holds for all equal segments of documents with that id.
 * The parts that still have different segments build their subtree by doubling: ranks of
   prefixes of 1, 2, 4 ... 32 words give those of fifty.  Windows of equal rank share a node.
 """
@@ -99,38 +100,36 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(whole.view(np.int64)), batch.column(0).take(text), batch.column(1).take(text), pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["run", "whole", "key", "id", "first", "last"])
 
     segments = map_batches(rows, cut, "run long, whole long, key long, id long, first int, last int")
-    place = F.struct("id", "key", "first")
+    place = F.struct("id", "key", "first", "last")
     kinds = segments.groupBy("run", "whole").agg(F.min(place).alias("owner"), F.max("id").alias("latest"))
     parts = kinds.groupBy("run").agg(F.count("*").alias("kinds"), F.min("owner.id").alias("low"), F.max("latest").alias("high")).where("low < high").select("run", "kinds")
     shared = kinds.join(parts, "run").checkpoint()
-    copies = segments.join(shared.where("owner.id < latest").select("run", "whole", F.col("owner.id").alias("least")), ["run", "whole"]).where("id > least").select("key", "first", "last")
 
-    wanted = shared.where("kinds > 1").select("owner.*", "run").groupBy("key").agg(F.collect_list(F.struct("run", "first")).alias("wanted"))
+    wanted = shared.where("kinds > 1").select("owner.key", "owner.first", "run").groupBy("key").agg(F.collect_list(F.struct("run", "first")).alias("wanted"))
 
     def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, words = _hashed(batch.column(2))
-            text, first, last, run, _ = segments_of(hashes, words)
+            text, first, last, run, whole = segments_of(hashes, words)
             chosen = {(i, w["run"], w["first"]) for i, list_ in enumerate(batch.column(3).to_pylist()) for w in list_}
             rows = [k for k, x in enumerate(zip(text.tolist(), run.view(np.int64).tolist(), first.tolist())) if x in chosen]
             at = words.first[text[rows]]
             content = [hashes[a + f:a + l + WINDOW].tobytes() for a, f, l in zip(at, first[rows], last[rows])]
-            owner = pa.array(text[rows], pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(run[rows].view(np.int64)), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(first[rows], pa.int32()), pa.array(content, pa.binary())], ["run", "key", "id", "first", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array(run[rows].view(np.int64)), pa.array(whole[rows].view(np.int64)), batch.column(1).take(pa.array(text[rows], pa.int64())), pa.array(content, pa.binary())], ["run", "whole", "id", "words"])
 
-    lifted = map_batches(rows.join(wanted, "key").dropDuplicates(["key"]), lift, "run long, key long, id long, first int, words binary")
+    lifted = map_batches(rows.join(wanted, "key").dropDuplicates(["key"]), lift, "run long, whole long, id long, words binary")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come part by part; the last part of a batch may go on in the next."""
         held: list[tuple] = []
 
         def subtree(part: list[tuple]) -> pa.RecordBatch:
-            found = repeats_in_part([np.frombuffer(p[4], np.uint64) for p in part], np.array([p[2] for p in part]))
+            found = repeats_in_part([np.frombuffer(p[3], np.uint64) for p in part], np.array([p[2] for p in part]))
             out = []
             for p, flags in zip(part, found):
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], flags.view(np.int8), [0])))).reshape(-1, 2)
-                out += [(p[1], p[3] + a, p[3] + b - 1) for a, b in edges.tolist()]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 3, (pa.int64(), pa.int32(), pa.int32()))], ["key", "first", "last"])
+                out += [(p[0], p[1], a, b - 1) for a, b in edges.tolist()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["run", "whole", "from", "to"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -141,8 +140,14 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
         if held:
             yield subtree(held)
 
-    partial = map_batches(lifted.repartition("run").sortWithinPartitions("run"), build, "key long, first int, last int")
-    return copies.union(partial).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    partial = map_batches(lifted.repartition("run").sortWithinPartitions("run"), build, "run long, whole long, from int, to int")
+    inside = partial.groupBy("run", "whole").agg(F.collect_list(F.struct("from", "to")).alias("inside"))
+    # Equal segments of later documents go as a whole, those of the same id where the one looked at has repeats.
+    marks = shared.select("run", "whole", F.col("owner.id").alias("least"), "latest").join(inside, ["run", "whole"], "left").where("least < latest or inside is not null")
+    whole = F.array(F.struct("first", "last"))
+    moved = F.transform("inside", lambda r: F.struct((F.col("first") + r["from"]).alias("first"), (F.col("first") + r["to"]).alias("last")))
+    found = segments.join(marks.select("run", "whole", "least", "inside"), ["run", "whole"]).select("key", F.explode(F.when(F.col("id") > F.col("least"), whole).otherwise(moved)).alias("range"))
+    return found.groupBy("key").agg(F.collect_list("range").alias("ranges"))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

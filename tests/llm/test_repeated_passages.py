@@ -43,3 +43,15 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(None, text), (5, text), (5, text), (4, text)], "doc_id long, text string")
     assert sorted((r.doc_id or 9, r.n_removed) for r in drop_repeated_passages(docs).collect()) == [(4, 0), (5, 60), (5, 60), (9, 60)]
+
+
+def test_a_segment_that_a_document_has_several_times(spark):
+    pick = random.Random(3)
+    words = lambda n: [pick.choice("abcdefgh") + str(pick.randrange(30)) for _ in range(n)]
+    rows = []
+    for i in range(0, 60, 2):
+        passage = words(60)
+        rows += [(i, " ".join(words(20) + passage + words(20))), (i + 1, " ".join(passage * 4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in drop_repeated_passages(docs).collect()}
+    assert found == by_brute_force(rows)
