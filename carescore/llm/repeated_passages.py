@@ -11,6 +11,9 @@ depth with several documents below them are the repeats.  The tree is built in p
   one holds for all equal segments of documents with that id.
 * The parts that still have different segments build their subtree by doubling: ranks of
   prefixes of 1, 2, 4 ... 32 words give those of fifty.  Windows of equal rank share a node.
+* A part with too many words for one task is dealt out by longer prefixes: all fifty words of
+  each window.  Its leaves then need no tree, only the smallest id of each, which is a sum
+  over all tasks however many documents share a window.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from carescore.llm.textbatch import Words, hash_words, mix, shingles, split_word
 
 WINDOW = 50
 RUN = 8
+#: Words of different segments that one task takes as a part; larger parts are dealt out by whole windows.
+PART_WORDS = 2_000_000
 _PRIME = np.uint64(0xD1B54A32D192ED03)
 _PRIME_INVERSE = np.uint64(pow(0xD1B54A32D192ED03, -1, 1 << 64))
 _NO_ID = (1 << 63) - 1
@@ -90,7 +95,28 @@ def _hashed(texts: pa.Array) -> tuple[np.ndarray, Words]:
     return hash_words(data, words), words
 
 
-def repeated_ranges(rows: DataFrame) -> DataFrame:
+def _repeated_in_large_parts(rows: DataFrame, runs: list[int]) -> DataFrame:
+    """``run``, ``whole``, ``from`` and ``to``: windows of segments in these parts that an earlier document has."""
+    large = np.sort(np.array(runs, dtype=np.int64))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, words = _hashed(batch.column(2))
+            text, first, last, run, whole = segments_of(hashes, words)
+            chosen = np.flatnonzero(np.isin(run.view(np.int64), large))
+            n = (last - first + 1)[chosen]
+            segment = np.repeat(chosen, n)
+            at = np.arange(len(segment)) - np.repeat(np.cumsum(n) - n, n)
+            windows, _ = shingles(hashes, np.array([0, len(hashes)]), WINDOW)
+            window = windows[words.first[text[segment]] + first[segment] + at]
+            yield pa.RecordBatch.from_arrays([pa.array(run[segment].view(np.int64)), pa.array(whole[segment].view(np.int64)), pa.array(at, pa.int32()), pa.array(window.view(np.int64)), batch.column(1).take(pa.array(text[segment]))], ["run", "whole", "at", "window", "id"])
+
+    windows = map_batches(rows, cut, "run long, whole long, at int, window long, id long").groupBy("run", "whole", "at", "window").agg(F.min("id").alias("id"))
+    known = windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("window", "least")
+    return windows.join(known, "window").where("id > least").select("run", "whole", F.col("at").alias("from"), F.col("at").alias("to"))
+
+
+def repeated_ranges(rows: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
     """``key`` and ``ranges``: the first and last repeated window of each stretch, for documents that have some."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +128,12 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
     segments = map_batches(rows, cut, "run long, whole long, key long, id long, first int, last int")
     place = F.struct("id", "key", "first", "last")
     kinds = segments.groupBy("run", "whole").agg(F.min(place).alias("owner"), F.max("id").alias("latest"))
-    parts = kinds.groupBy("run").agg(F.count("*").alias("kinds"), F.min("owner.id").alias("low"), F.max("latest").alias("high")).where("low < high").select("run", "kinds")
+    size = F.sum(F.col("owner.last") - F.col("owner.first") + F.lit(WINDOW))
+    parts = kinds.groupBy("run").agg(F.count("*").alias("kinds"), size.alias("size"), F.min("owner.id").alias("low"), F.max("latest").alias("high")).where("low < high").select("run", "kinds", "size")
     shared = kinds.join(parts, "run").checkpoint()
+    large = [r.run for r in shared.where((F.col("kinds") > 1) & (F.col("size") > part_words)).select("run").distinct().collect()]
 
-    wanted = shared.where("kinds > 1").select("owner.key", "owner.first", "run").groupBy("key").agg(F.collect_list(F.struct("run", "first")).alias("wanted"))
+    wanted = shared.where((F.col("kinds") > 1) & (F.col("size") <= part_words)).select("owner.key", "owner.first", "run").groupBy("key").agg(F.collect_list(F.struct("run", "first")).alias("wanted"))
 
     def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,6 +169,8 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
             yield subtree(held)
 
     partial = map_batches(lifted.repartition("run").sortWithinPartitions("run"), build, "run long, whole long, from int, to int")
+    if large:
+        partial = partial.union(_repeated_in_large_parts(rows, large))
     inside = partial.groupBy("run", "whole").agg(F.collect_list(F.struct("from", "to")).alias("inside"))
     # Equal segments of later documents go as a whole, those of the same id where the one looked at has repeats.
     marks = shared.select("run", "whole", F.col("owner.id").alias("least"), "latest").join(inside, ["run", "whole"], "left").where("least < latest or inside is not null")
@@ -150,7 +180,7 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
     return found.groupBy("key").agg(F.collect_list("range").alias("ranges"))
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_words: int = PART_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by spaces) of every row.
 
     A word goes if a window of fifty words over it also starts in a document with a smaller
@@ -159,7 +189,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
     # The same rows go through both joins, so they are shuffled once.
-    marked = rows.join(repeated_ranges(rows), "key", "left").withColumn("doc_id", F.nullif("id", F.lit(_NO_ID)))
+    marked = rows.join(repeated_ranges(rows, part_words), "key", "left").withColumn("doc_id", F.nullif("id", F.lit(_NO_ID)))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

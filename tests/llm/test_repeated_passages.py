@@ -55,3 +55,15 @@ def test_a_segment_that_a_document_has_several_times(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in drop_repeated_passages(docs).collect()}
     assert found == by_brute_force(rows)
+
+
+def test_parts_too_large_for_one_task(spark):
+    pick = random.Random(5)
+    words = lambda n: [pick.choice("abcdefgh") + str(pick.randrange(30)) for _ in range(n)]
+    passage = words(70)
+    rows = [(i, " ".join(words(30) + passage[pick.randrange(15):] + words(30))) for i in range(40)]
+    rows += [(40, rows[3][1]), (41, " ".join(passage * 3)), (42, "same " * 90), (43, "same " * 70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for part_words in (0, 1000):
+        found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in drop_repeated_passages(docs, part_words=part_words).collect()}
+        assert found == by_brute_force(rows)
