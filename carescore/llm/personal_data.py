@@ -1,10 +1,11 @@
 """Finds personal data and the terms that would still give it away, and masks both.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Masking those is not
-always enough: where a term occurs mostly beside one such value, it tells a reader which
-value was there.  Document counts over the whole corpus estimate that: the disclosure of a
-value by a term is the share of the term's documents in which it stands near the value.
-Terms beyond a threshold are masked too, wherever they stand near that value.
+always enough: a term that occurs mostly in documents with such data tells a reader about
+it.  Document counts over the whole corpus estimate that: the disclosure of a kind of data
+by a term is the share of the term's documents that hold data of that kind.  All values of a
+kind count together, so those found only once count too, and copies of a text count once.
+Terms beyond a threshold are masked wherever they occur.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carescore.llm.tasks import map_batches
-from carescore.llm.textbatch import hash_words, split_words, text_bytes
+from carescore.llm.textbatch import Words, hash_words, split_words, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_WORDS = 5
 MIN_DOCUMENTS = 3
 MAX_DISCLOSURE = 0.5
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Bytes that a term begins and ends with: ASCII letters and digits, and all of other characters.
+_TERM_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -64,22 +65,8 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     return [(a, KINDS[k], b) for a, k, b in sorted(spans)]
 
 
-def _nearby(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
-    """Words within ``CONTEXT_WORDS`` of each value, outside all values."""
-    out = []
-    for start, _, end in spans:
-        low = max(0, start - 200)
-        before = list(_WORD.finditer(text, low, start))[-CONTEXT_WORDS:]
-        after = [m for m, _ in zip(_WORD.finditer(text, end), range(CONTEXT_WORDS))]
-        value = text[start:end]
-        for m in before + after:
-            if not any(m.start() < b and a < m.end() for a, _, b in spans) and any(c.isalpha() for c in m[0]):
-                out.append({"value": value, "term": m[0][:200], "start": m.start(), "end": m.end()})
-    return out
-
-
 _SPANS = "array<struct<start:bigint,kind:string,end:bigint>>"
-_NEARBY = "array<struct<value:string,term:string,start:bigint,end:bigint>>"
+_SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -87,94 +74,105 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
 
 
-def base_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``key``, ``doc_id``, ``base`` (spans by pattern) and ``nearby`` (words around them) of every row."""
-    span_type = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
-    near_type = pa.list_(pa.struct([("value", pa.string()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or "" for t in batch.column(2).to_pylist()]
-            spans = [find_spans(t) for t in texts]
-            base = pa.array([[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans], span_type)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), base, pa.array([_nearby(t, s) for t, s in zip(texts, spans)], near_type)], ["key", "doc_id", "base", "nearby"])
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Whole words without the punctuation around them, and their hashes, which ignore ASCII case."""
+    words = split_words(data, offsets)
+    inside = _TERM_BYTES[data]
+    before = np.concatenate(([0], np.cumsum(inside)))
+    low, high = before[words.start], before[words.end]
+    some, at = high > low, np.flatnonzero(inside)
+    terms = Words(at[low[some]], at[high[some] - 1] + 1, np.concatenate(([0], np.cumsum(some)))[words.first])
+    return terms, hash_words(data, terms, fold_case=True)
 
-    rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col))
-    return map_batches(rows, find, f"key long, doc_id long, base {_SPANS}, nearby {_NEARBY}")
 
-
-def document_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """In how many texts each word occurs: ``word`` (its hash) and ``n_docs``."""
+def disclosing_terms(docs: DataFrame, text_col: str) -> np.ndarray:
+    """The hashes, in order, of the terms that give personal data away."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            words = split_words(data, offsets)
-            hashes, text = hash_words(data, words), words.text_of()
+            held = np.zeros((batch.num_rows, len(KINDS)), dtype=np.int64)
+            for i, text in enumerate(batch.column(0).to_pylist()):
+                for kind in {k for _, k, _ in find_spans(text)}:
+                    held[i, KINDS.index(kind)] = 1
+            terms, hashes = _terms(*text_bytes(batch.column(0)))
+            text = terms.text_of()
             order = np.lexsort((text, hashes))
             hashes, text = hashes[order], text[order]
             new = np.ones(len(hashes), dtype=bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-            keys, counts = np.unique(hashes[new], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "n"])
-
-    return map_batches(docs.select(text_col), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n_docs"))
-
-
-def _term_hashes(terms: DataFrame) -> DataFrame:
-    """Adds ``word``, the hash that ``document_counts`` gives the term."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hash_words(data, split_words(data, offsets)).view(np.int64))], ["value", "term", "together", "word"])
-
-    return map_batches(terms.select("value", "term", "together"), add, "value string, term string, together long, word long")
-
-
-def disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
-    """The (value, term) pairs where the term gives the value away."""
-    near = found.select("key", F.explode("nearby").alias("x")).select("key", "x.value", "x.term").distinct()
-    pairs = near.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_DOCUMENTS)
-    known = _term_hashes(pairs).join(document_counts(docs, text_col).where(F.col("n_docs") >= MIN_DOCUMENTS), "word")
-    return known.where(F.col("together") >= MAX_DISCLOSURE * F.col("n_docs")).select("value", "term")
+            hashes, text = hashes[new], text[new]
+            keys, first, n = np.unique(hashes, return_index=True, return_counts=True)
+            sums = np.add.reduceat(held[text], first, axis=0) if len(first) else held[:0]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), *(pa.array(c.copy()) for c in sums.T)], ["term", "n", *KINDS])
+
+    texts = docs.select(F.col(text_col).alias("text")).where("text is not null").distinct()
+    counts = map_batches(texts, count, "term long, n long, " + ", ".join(f"{k} long" for k in KINDS))
+    known = counts.groupBy("term").agg(F.sum("n").alias("n"), *[F.sum(k).alias(k) for k in KINDS])
+    together = F.greatest(*KINDS)
+    found = known.where((together >= MIN_DOCUMENTS) & (together >= MAX_DISCLOSURE * F.col("n"))).select("term")
+    return np.sort(found.toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def spans_of(texts: pa.Array, disclosing: np.ndarray) -> tuple[list, list]:
+    """For each text the (start, kind, end) of personal data by pattern, and the same with disclosing terms."""
+    listed = [t or "" for t in texts.to_pylist()]
+    base = [find_spans(t) for t in listed]
+    spans = [list(s) for s in base]
+    data, offsets = text_bytes(texts)
+    terms, hashes = _terms(data, offsets)
+    hits = np.flatnonzero(np.isin(hashes, disclosing))
+    chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # code points before each byte
+    text = terms.text_of()[hits]
+    begin = chars[offsets[text]]
+    covered: dict[int, bytearray] = {}
+    for i, a, b in zip(text.tolist(), (chars[terms.start[hits]] - begin).tolist(), (chars[terms.end[hits]] - begin).tolist()):
+        if i not in covered:
+            covered[i] = bytearray(len(listed[i]))
+            for low, _, high in base[i]:
+                covered[i][low:high] = b"\1" * (high - low)
+        if not any(covered[i][a:b]) and any(c.isalpha() for c in listed[i][a:b]):
+            spans[i].append((a, "term", b))
+    return base, [sorted(s) for s in spans]
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key``, ``doc_id``, ``base`` (spans by pattern) and ``spans`` (with disclosing terms) of every row.
+    """``doc_id``, ``base`` (spans by pattern) and ``spans`` (with disclosing terms) of every row.
 
     Spans count code points, end exclusive.  Null texts are empty and have none.
     """
-    found = base_spans(docs, id_col, text_col).checkpoint()
-    near = found.select("key", F.explode("nearby").alias("x")).select("key", "x.*")
-    added = near.join(disclosing_terms(found, docs, text_col), ["value", "term"]).groupBy("key").agg(F.collect_set(F.struct("start", F.lit("term").alias("kind"), "end")).alias("terms"))
-    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "terms")))
-    return found.join(added, "key", "left").select("key", "doc_id", "base", spans.alias("spans"))
+    disclosing = docs.sparkSession.sparkContext.broadcast(disclosing_terms(docs, text_col))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [pa.array([[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans], _SPAN_TYPE) for spans in spans_of(batch.column(1), disclosing.value)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "base", "spans"])
+
+    return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col)), find, f"doc_id long, base {_SPANS}, spans {_SPANS}")
 
 
-def mask(text: str, spans: list[dict]) -> str:
+def mask(text: str, spans: list[tuple[int, str, int]]) -> str:
     """Each span replaced by its kind in brackets; of overlapping spans the first one's kind stands for all."""
     out, at = [], 0
-    for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if s["start"] >= at:
-            out += [text[at:s["start"]], f"[{s['kind'].upper()}]"]
-        at = max(at, s["end"])
+    for start, kind, end in sorted(spans, key=lambda s: (s[0], -s[2])):
+        if start >= at:
+            out += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
     return "".join([*out, text[at:]])
 
 
-def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The same rows and columns with all personal data and disclosing terms masked."""
-    found = find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"])
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key(id_col, text_col).alias("key"))
-    joined = rows.join(found, "key", "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "spans")
-    kind = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).schema["row"].dataType.simpleString()
+    disclosing = docs.sparkSession.sparkContext.broadcast(disclosing_terms(docs, text_col))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    kind = rows.schema["row"].dataType.simpleString()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [mask(t, s) if s else t for t, s in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            spans = spans_of(batch.column(1), disclosing.value)[1]
+            texts = [mask(t, s) if s else t for t, s in zip(batch.column(1).to_pylist(), spans)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
-    masked = map_batches(joined, apply, f"row {kind}, text string")
+    masked = map_batches(rows, apply, f"row {kind}, text string")
     return masked.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 

@@ -85,3 +85,14 @@ def test_short_passages_go_from_their_first_line_to_their_last(spark):
         expected[i] = [x for k, x in enumerate(lines) if k not in gone]
     done = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
     assert {r.doc_id: [x for x in r.text.split("\n") if x] for r in done.collect()} == expected
+
+
+def test_values_found_once_still_show_which_terms_disclose_them(spark):
+    # Invented addresses and names.
+    rows = [(i, f"Zorblax, who is at home, {'and so on ' * 5}reads u{i}@example{i}.com") for i in range(4)]
+    rows += [(9, "é we met (zorblax) at home")] + [(10 + i, f"who is at home and so on reads {i}") for i in range(20)]
+    rows += [(40 + i, "Quibble copied q@example.org") for i in range(5)]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked[0] == f"[TERM], who is at home, {'and so on ' * 5}reads [EMAIL]"
+    assert masked[9] == "é we met ([TERM]) at home"
+    assert masked[10] == rows[5][1] and masked[40] == "Quibble copied [EMAIL]"
