@@ -96,3 +96,11 @@ def test_values_found_once_still_show_which_terms_disclose_them(spark):
     assert masked[0] == f"[TERM], who is at home, {'and so on ' * 5}reads [EMAIL]"
     assert masked[9] == "é we met ([TERM]) at home"
     assert masked[10] == rows[5][1] and masked[40] == "Quibble copied [EMAIL]"
+
+
+def test_long_terms_disclose_as_whole_words(spark):
+    # Invented addresses.
+    page = "https://example.com/" + "long/" * 60 + "page"
+    rows = [(i, f"{page} u{i}@example.org") for i in range(3)] + [(9, f"see {page}")]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked[0] == "[TERM] [EMAIL]" and masked[9] == "see [TERM]"
