@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carescore.llm.tasks import ship_package
+from carescore.llm.tasks import ship_package, write_once
 
 BLOCK_ROWS = 100_000
 PORTION_ANCHORS = 50_000
@@ -159,14 +159,15 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "ve
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).alias("vector"), F.coalesce(is_anchor, F.lit(False)).alias("chosen"))
     rows = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull() & finite)
-    chosen = rows.where("chosen").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*").checkpoint()
+    chosen = rows.where("chosen").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*")
+    chosen = write_once(chosen, "anchors")
     blocks, portions = max(MIN_BLOCKS, -(-rows.count() // BLOCK_ROWS)), max(1, -(-chosen.count() // PORTION_ANCHORS))
     search = lambda anchors, same, k: _search(anchors, rows, same, k, scale, blocks, portions)
 
     anything = chosen.withColumn("low", F.array(F.lit(-_MOST))).withColumn("high", F.array(F.lit(_MOST)))
     best = _first(search(anything, True, positives), positives, "anchor_id").select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score"), "rank")
     share = lambda p: F.col("positive_score").cast("decimal(38,0)") * p
-    best = best.withColumn("low", F.ceil(share(percent[0]) / 100).cast("long")).withColumn("high", F.floor(share(percent[1]) / 100).cast("long")).checkpoint()
+    best = write_once(best.withColumn("low", F.ceil(share(percent[0]) / 100).cast("long")).withColumn("high", F.floor(share(percent[1]) / 100).cast("long")), "positives")
 
     # Every anchor has the same number of ranges; spare ones are empty.
     ranges = best.groupBy(F.col("anchor_id").alias("id")).agg(*[F.array(*[F.coalesce(F.max(F.when(F.col("rank") == r + 1, F.col(c))), F.lit(spare)) for r in range(positives)]).alias(c) for c, spare in (("low", 1), ("high", 0))])

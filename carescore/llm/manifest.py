@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carescore.llm.tasks import ship_package
+from carescore.llm.tasks import ship_package, write_once
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 8
@@ -65,7 +65,7 @@ def _leaves(docs: DataFrame, id_col: str, group_col: str, columns: tuple[str, ..
 
 def bitmap_index(docs: DataFrame, id_col: str = "doc_id", group_col: str = "lang") -> DataFrame:
     """``key``, ``word``, ``bits`` and ``before``: the ids of each group as bitmap words, and how many smaller ids it has."""
-    words = docs.select(*_rows(docs, id_col, group_col)).groupBy("key", "word").agg(F.bit_or(_shifted(1)).alias("bits")).checkpoint()
+    words = write_once(docs.select(*_rows(docs, id_col, group_col)).groupBy("key", "word").agg(F.bit_or(_shifted(1)).alias("bits")), "bitmaps")
     found = words.withColumn("before", F.lit(0).cast("long"))
     for low, high in zip(_DIRECTORY, _DIRECTORY[1:]):
         node, parent = F.shiftright("word", low), F.shiftright("word", high) if high else F.lit(0)
@@ -158,8 +158,8 @@ def _above_leaves(spark: SparkSession, path: str, height: int, above: DataFrame)
 
 
 def _numbered(groups: DataFrame) -> DataFrame:
-    """The groups with ``number``, their place in the order of keys; ``groups`` must be written rows."""
-    placed = groups.orderBy("key").withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    """The groups with ``number``, their place in the order of keys."""
+    placed = write_once(groups.orderBy("key").withColumn("place", F.monotonically_increasing_id()), "groups")
     part = F.shiftright("place", 33)
     sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))  # one row per partition

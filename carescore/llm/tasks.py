@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 import carescore
+from carescore.session import shared_dir
 
 BATCH_BYTES = 4 << 20
 
@@ -49,3 +51,11 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """
     ship_package(df.sparkSession)
     return df.mapInArrow(lambda batches: function(small_batches(batches)), schema)
+
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once, written to the shared folder and read from there."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

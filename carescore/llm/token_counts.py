@@ -13,7 +13,6 @@ pre-tokens, of how often it has one times how many pieces that one gives.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,9 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carescore.llm.byte_bpe import default_tokenizer
-from carescore.llm.tasks import map_batches, ship_package
+from carescore.llm.tasks import map_batches, ship_package, write_once
 from carescore.llm.textbatch import text_bytes
-from carescore.session import shared_dir
 
 MAX_TOKENS = 1024
 _PER_CALL = 10_000
@@ -140,10 +138,8 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     string inside a text counts as that token.  Null and empty texts have no tokens;
     repeated rows, and rows without an id, each give a row; an empty table gives none.
     """
-    spark, path = docs.sparkSession, tokenizer or default_tokenizer()
-    place = f"{shared_dir(spark).rstrip('/')}/pre-tokens-{uuid.uuid4().hex}"
-    pre_token_frequencies(docs, id_col, text_col, path).write.option("compression", "zstd").parquet(place)
-    frequencies = spark.read.parquet(place)
+    path = tokenizer or default_tokenizer()
+    frequencies = write_once(pre_token_frequencies(docs, id_col, text_col, path), "pre-tokens")
 
     def add_up(rows: pa.Table, counts: pa.Table) -> pa.Table:
         pieces = np.zeros(counts.num_rows, dtype=np.int64)
@@ -152,7 +148,7 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         sums = np.array([pieces[np.frombuffer(p, "<i4")] @ np.frombuffer(t, "<i4").astype(np.int64) for p, t in found], dtype=np.int64)
         return pa.table({"doc_id": rows["doc_id"], "n_bytes": rows["n_bytes"], "n_tokens": sums + rows["added"].to_numpy()})
 
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     kept = frequencies.select("batch", "doc_id", "n_bytes", "added", "places", "times")
     return kept.groupBy("batch").cogroup(_piece_counts(frequencies, path).groupBy("batch")).applyInArrow(add_up, "doc_id long, n_bytes long, n_tokens long")
 
