@@ -129,7 +129,8 @@ def _write_tree(nodes: DataFrame, path: str) -> int:
     while True:
         sizes = nodes.groupBy("key").agg((F.max("at") + 1).alias("n"))
         dealt = nodes.join(sizes, "key").withColumn("block", F.shiftright("at", BLOCK_BITS))
-        dealt.groupBy("key", "block").applyInArrow(reduce, _BLOCK).write.parquet(f"{path}/{height}")
+        # The join deals by key, which may be one for most rows.
+        dealt.repartition("key", "block").groupBy("key", "block").applyInArrow(reduce, _BLOCK).write.parquet(f"{path}/{height}")
         blocks = spark.read.parquet(f"{path}/{height}")
         height += 1
         if blocks.where("not whole").isEmpty():

@@ -5,20 +5,25 @@ them, and never joins pieces across them.  So a text's count is the sum, over it
 pre-tokens, of how often it has one times how many pieces that one gives.
 
 * A task turns a batch of texts into per-document frequencies, written once as a table.
-* The distinct pre-tokens of all batches meet by pre-token, and each is encoded once.  A
+* The distinct pre-tokens of all batches meet part by part, and each is encoded once.  A
   batch sends a pre-token once however often it has it, so no frequent one is a hot key.
 * The piece counts go back to their batch, where they are joined to the frequencies.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, groupby
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +33,7 @@ from carescore.llm.tasks import map_batches, ship_package, write_once
 from carescore.llm.textbatch import text_bytes
 
 MAX_TOKENS = 1024
+PARTS = 1024  # of all pre-tokens; a task holds the counts of one part
 _PER_CALL = 10_000
 #: The split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 _PRE_TOKENS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -78,57 +84,70 @@ def _load(path: str) -> PreTokens:
     return PreTokens(path)
 
 
-_FREQUENCIES = "batch long, doc_id long, n_bytes long, added long, places binary, times binary, first long, new array<string>"
+_ROWS = "batch long, part int, doc_id long, n_bytes long, added long, packed binary"
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.astype("<i4").tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), "<i4")
 
 
 def pre_token_frequencies(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
-    """One row per document: how often it has which of its batch's pre-tokens.
+    """The pre-tokens of each batch of texts, and how often each document has which of them.
 
-    ``places`` are indexes among the pre-tokens of the batch, in order of first occurrence,
-    ``times`` how often each occurs; ``new`` has the pre-tokens that no earlier row of the
-    batch has, from place ``first`` on.
+    Rows with a ``part`` hold the batch's pre-tokens of that part of all pre-tokens.  Rows
+    without one are documents: the steps between the places of their pre-tokens, in the order
+    of parts, and how often each occurs.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, task = _load(path), TaskContext.get().partitionId() << 32
         for number, batch in enumerate(batches):
             known: dict[str, int] = {}
-            added, places, times, first_new = [], [], [], []
+            added, found = [], []
             for text in batch.column(1).to_pylist():
-                found, n = source.split(text or "")
-                first_new.append(len(known))
-                at = np.array([known.setdefault(x, len(known)) for x in found], dtype=np.int32)
-                at, often = np.unique(at, return_counts=True)
+                words, n = source.split(text or "")
                 added.append(n)
-                places.append(at.astype("<i4").tobytes())
-                times.append(often.astype("<i4").tobytes())
-            listed = list(known)
-            new = [listed[a:b] for a, b in zip(first_new, [*first_new[1:], len(known)])]
-            size = np.diff(text_bytes(batch.column(1))[1])
-            columns = [pa.array(np.full(len(new), task + number)), batch.column(0), pa.array(size), pa.array(added, pa.int64()), pa.array(places, pa.binary()), pa.array(times, pa.binary()), pa.array(first_new, pa.int64()), pa.array(new, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in _FREQUENCIES.split(", ")])
-
-    return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), count, _FREQUENCIES)
-
-
-def _piece_counts(frequencies: DataFrame, path: str) -> DataFrame:
-    """``batch``, ``place`` and ``pieces`` of every batch's pre-tokens; equal ones are neighbours, and encoded once."""
+                found.append(np.array([known.setdefault(x, len(known)) for x in words], dtype=np.int64))
+            listed = np.array([*known, None], dtype=object)[:-1]
+            parts = np.fromiter((crc32(x.encode()) % PARTS for x in known), np.int64, len(known))
+            order = np.argsort(parts, kind="stable")
+            place = np.empty(len(order), dtype=np.int64)
+            place[order] = np.arange(len(order))
+            packed = []
+            for at in found:
+                at, often = np.unique(place[at], return_counts=True)
+                packed.append(_pack(np.concatenate((np.diff(at, prepend=0), often))))
+            filled, first = np.unique(parts[order], return_index=True)
+            packed += [zstandard.compress(json.dumps(x.tolist(), ensure_ascii=False).encode()) for x in np.split(listed[order], first[1:])] if len(filled) else []
+            none = [None] * len(filled)
+            columns = [[task + number] * len(packed), [None] * len(found) + filled.tolist(), batch.column(0).to_pylist() + none, np.diff(text_bytes(batch.column(1))[1]).tolist() + none, added + none, packed]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [x.split()[0] for x in _ROWS.split(", ")])
+
+    return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), count, _ROWS)
+
+
+def _piece_counts(pre_tokens: DataFrame, path: str) -> DataFrame:
+    """The same rows with the piece counts of their pre-tokens; those of a part are neighbours, so each is encoded once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, last, pieces = _load(path), None, 0
+        source, pieces, current = _load(path), {}, None
         for batch in batches:
-            runs = batch.column(0).cast(pa.large_string()).to_pandas()
-            opens = np.ones(len(runs), dtype=bool)
-            opens[1:] = runs.to_numpy()[1:] != runs.to_numpy()[:-1]
-            distinct = runs[opens].tolist()
-            known = distinct[:1] == [last]
-            counts = source.pieces(distinct[known:])
-            counts = np.concatenate(([pieces], counts)) if known else counts
-            last, pieces = distinct[-1], counts[-1]
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(counts[np.cumsum(opens) - 1])], ["batch", "place", "pieces"])
+            parts, counts = batch.column(1).to_pylist(), []
+            for part, rows in groupby(range(len(parts)), parts.__getitem__):
+                if part != current:
+                    pieces, current = {}, part
+                lists = [json.loads(zstandard.decompress(batch.column(2)[i].as_py())) for i in rows]
+                new = [x for x in dict.fromkeys(chain.from_iterable(lists)) if x not in pieces]
+                pieces.update(zip(new, source.pieces(new)))
+                counts += [_pack(np.array([pieces[x] for x in words])) for words in lists]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.binary())], ["batch", "part", "packed"])
 
-    spread = frequencies.select("batch", "first", F.posexplode("new").alias("at", "word")).select("word", "batch", (F.col("first") + F.col("at")).alias("place"))
-    return map_batches(spread.repartition("word").sortWithinPartitions("word"), count, "batch long, place long, pieces long")
+    return map_batches(pre_tokens.repartition("part").sortWithinPartitions("part"), count, "batch long, part int, packed binary")
 
 
 def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None) -> DataFrame:
@@ -139,18 +158,19 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     repeated rows, and rows without an id, each give a row; an empty table gives none.
     """
     path = tokenizer or default_tokenizer()
-    frequencies = write_once(pre_token_frequencies(docs, id_col, text_col, path), "pre-tokens")
+    rows = write_once(pre_token_frequencies(docs, id_col, text_col, path), "pre-tokens")
 
     def add_up(rows: pa.Table, counts: pa.Table) -> pa.Table:
-        pieces = np.zeros(counts.num_rows, dtype=np.int64)
-        pieces[counts["place"].to_numpy()] = counts["pieces"].to_numpy()
-        found = zip(rows["places"].to_pylist(), rows["times"].to_pylist())
-        sums = np.array([pieces[np.frombuffer(p, "<i4")] @ np.frombuffer(t, "<i4").astype(np.int64) for p, t in found], dtype=np.int64)
-        return pa.table({"doc_id": rows["doc_id"], "n_bytes": rows["n_bytes"], "n_tokens": sums + rows["added"].to_numpy()})
+        pieces = np.concatenate([np.zeros(0, np.int64), *map(_unpack, counts.sort_by("part")["packed"].to_pylist())])
+        sums = []
+        for packed in rows["packed"].to_pylist():
+            steps, often = _unpack(packed).astype(np.int64).reshape(2, -1)
+            sums.append(int(pieces[np.cumsum(steps)] @ often))
+        return pa.table({"doc_id": rows["doc_id"], "n_bytes": rows["n_bytes"], "n_tokens": pc.add(pa.array(sums, pa.int64()), rows["added"].combine_chunks())})
 
     ship_package(docs.sparkSession)
-    kept = frequencies.select("batch", "doc_id", "n_bytes", "added", "places", "times")
-    return kept.groupBy("batch").cogroup(_piece_counts(frequencies, path).groupBy("batch")).applyInArrow(add_up, "doc_id long, n_bytes long, n_tokens long")
+    documents, pre_tokens = rows.where("part is null").drop("part"), rows.where("part is not null").select("batch", "part", "packed")
+    return documents.groupBy("batch").cogroup(_piece_counts(pre_tokens, path).groupBy("batch")).applyInArrow(add_up, "doc_id long, n_bytes long, n_tokens long")
 
 
 def counted_documents(spark, base_dir: str) -> DataFrame:
