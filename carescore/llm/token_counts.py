@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, groupby
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -31,9 +32,10 @@ from pyspark.sql import functions as F
 from carescore.llm.byte_bpe import default_tokenizer
 from carescore.llm.tasks import map_batches, ship_package, write_once
 from carescore.llm.textbatch import text_bytes
+from carescore.llm.tokenstore import from_planes, to_planes
 
 MAX_TOKENS = 1024
-PARTS = 1024  # of all pre-tokens; a task holds the counts of one part
+PARTS = 256  # of all pre-tokens; a task holds the counts of one part
 _PER_CALL = 10_000
 #: The split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 _PRE_TOKENS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -88,11 +90,13 @@ _ROWS = "batch long, part int, doc_id long, n_bytes long, added long, packed bin
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.astype("<i4").tobytes())
+    return zstandard.compress(b"".join(to_planes(numbers, bits=False)))  # small numbers' high bytes nearly vanish
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), "<i4")
+    raw = zstandard.decompress(packed)
+    n = len(raw) // 4
+    return from_planes([raw[k * n:k * n + n] for k in range(4)], n).astype(np.int64)
 
 
 def pre_token_frequencies(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
@@ -112,19 +116,17 @@ def pre_token_frequencies(docs: DataFrame, id_col: str, text_col: str, path: str
                 words, n = source.split(text or "")
                 added.append(n)
                 found.append(np.array([known.setdefault(x, len(known)) for x in words], dtype=np.int64))
-            listed = np.array([*known, None], dtype=object)[:-1]
-            parts = np.fromiter((crc32(x.encode()) % PARTS for x in known), np.int64, len(known))
-            order = np.argsort(parts, kind="stable")
-            place = np.empty(len(order), dtype=np.int64)
-            place[order] = np.arange(len(order))
+            ordered = sorted((crc32(x.encode()) % PARTS, x) for x in known)
+            place = np.empty(len(ordered), dtype=np.int64)
+            place[[known[x] for _, x in ordered]] = np.arange(len(ordered))
             packed = []
             for at in found:
                 at, often = np.unique(place[at], return_counts=True)
                 packed.append(_pack(np.concatenate((np.diff(at, prepend=0), often))))
-            filled, first = np.unique(parts[order], return_index=True)
-            packed += [zstandard.compress(json.dumps(x.tolist(), ensure_ascii=False).encode()) for x in np.split(listed[order], first[1:])] if len(filled) else []
-            none = [None] * len(filled)
-            columns = [[task + number] * len(packed), [None] * len(found) + filled.tolist(), batch.column(0).to_pylist() + none, np.diff(text_bytes(batch.column(1))[1]).tolist() + none, added + none, packed]
+            parts = {part: [x for _, x in rows] for part, rows in groupby(ordered, itemgetter(0))}
+            packed += [zstandard.compress(json.dumps(words, ensure_ascii=False).encode()) for words in parts.values()]
+            none = [None] * len(parts)
+            columns = [[task + number] * len(packed), [None] * len(found) + list(parts), batch.column(0).to_pylist() + none, np.diff(text_bytes(batch.column(1))[1]).tolist() + none, added + none, packed]
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [x.split()[0] for x in _ROWS.split(", ")])
 
@@ -164,7 +166,7 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         pieces = np.concatenate([np.zeros(0, np.int64), *map(_unpack, counts.sort_by("part")["packed"].to_pylist())])
         sums = []
         for packed in rows["packed"].to_pylist():
-            steps, often = _unpack(packed).astype(np.int64).reshape(2, -1)
+            steps, often = _unpack(packed).reshape(2, -1)
             sums.append(int(pieces[np.cumsum(steps)] @ often))
         return pa.table({"doc_id": rows["doc_id"], "n_bytes": rows["n_bytes"], "n_tokens": pc.add(pa.array(sums, pa.int64()), rows["added"].combine_chunks())})
 
