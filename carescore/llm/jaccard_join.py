@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from carescore.llm.components import connected_components
 from carescore.llm.tasks import map_batches
 from carescore.llm.textbatch import hash_words, mix, shingles, split_words, text_bytes
+from carescore.session import shared_dir
 
 WORDS = 4
 PERCENT = 85
@@ -34,6 +35,7 @@ FREQUENT = 64  # groups
 BLOCK = 500
 SHARED = 4  # common tokens that prefixes must have
 MAX_FREQUENT = 200_000  # how many tokens are put last; it bounds the broadcast, not the result
+SLOTS = 1 << 20  # of a filter of ids
 
 
 def distinct_shingles(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -122,6 +124,16 @@ def _still_open(held: DataFrame) -> DataFrame:
     return held.join(tokens, "token").where("least <= room").select(held.columns)
 
 
+def _with_candidates(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows that may be in ``nodes``: all that are, and few others unless most slots are taken.
+
+    Ids share ``SLOTS`` slots, so what is sent to every task has a fixed size.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot")
+    taken = nodes.select(slot).distinct()
+    return rows.withColumn("slot", slot).join(F.broadcast(taken), "slot", "left_semi").drop("slot")
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of classes ``a``, ``b`` whose whole sets are alike.
 
@@ -137,7 +149,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Da
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in distinct_shingles(batch.column(1), words)], pa.binary()), batch.column(2)], ["id", "set", "block"])
 
-    known = map_batches(rows.join(nodes, "id").select("id", "text", "block"), sets, "id long, set binary, block long")
+    known = map_batches(_with_candidates(rows, nodes).join(nodes, "id").select("id", "text", "block"), sets, "id long, set binary, block long")
     placed = pairs.join(nodes.toDF("a", "p"), "a").join(nodes.toDF("b", "q"), "b").withColumn("cell", F.xxhash64(F.least("p", "q"), F.greatest("p", "q")))
     sent = known.join(placed.select(F.col("cell").alias("to"), F.explode(F.array("p", "q")).alias("block")).distinct(), "block").select("to", "id", "set")
 
@@ -161,6 +173,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shingle have one, their whole sequence.  Null texts and texts without words link with
     nothing and are their own component, as are rows without an id (component null).
     """
+    shared_dir(docs.sparkSession)
     rows = _rows(docs, id_col, text_col)
     sketched = sketch_sets(rows, words, percent).checkpoint()
     filled = sketched.where((F.col("n") > 0) & F.col("id").isNotNull())
@@ -195,7 +208,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """The rows and columns of one document per group of near copies, that with the smallest id.
 
-    Of rows with the same id one stays per distinct text; rows without an id all stay.
+    Rows that share an id are one document and stay or go together; rows without an id all stay.
     """
     spare = link_similar(docs, id_col, text_col, words, percent).where("component_id != id").select("id").distinct()
     return docs.join(spare.withColumnRenamed("id", "__spare_id"), F.col(id_col) == F.col("__spare_id"), "left_anti")
