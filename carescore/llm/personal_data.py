@@ -2,28 +2,36 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Masking those is not
 always enough: a term that occurs mostly in documents with such data tells a reader about
-it.  Document counts over the whole corpus estimate that: the disclosure of a kind of data
-by a term is the share of the term's documents that hold data of that kind.  All values of a
-kind count together, so those found only once count too, and copies of a text count once.
-Terms beyond a threshold are masked wherever they occur.
+it.  Document counts over the whole corpus estimate how much:
+
+* A term discloses a kind of data if, in its documents, at least half of the doubt is gone that
+  the corpus leaves about such data: with data of that kind in a tenth of all documents, the
+  term needs it in more than half of its own; with data in most documents, in nearly all.
+* Chance must not explain it: the term's documents together have to carry at least
+  ``MIN_BITS`` of information about the data.
+
+All values of a kind count together, so those found only once count too, and copies of a
+text count once.  Disclosing terms are masked wherever they occur.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carescore.llm.tasks import map_batches
+from carescore.llm.tasks import map_batches, write_once
 from carescore.llm.textbatch import Words, hash_words, split_words, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
-MIN_DOCUMENTS = 3
 MAX_DISCLOSURE = 0.5
+MIN_BITS = 16.0
+TERMS_AT_ONCE = 1_000_000  # sent to every task; more are looked for in further passes
 
 #: Bytes that a term begins and ends with: ASCII letters and digits, and all of other characters.
 _TERM_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
@@ -56,7 +64,7 @@ def _luhn(digits: str) -> bool:
 def find_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of all personal data in a text, by start and then kind."""
     spans = [(a, 0, b) for a, b in _emails(text)]
-    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0]) if m.end() - m.start() < 40 else ""
         if 14 <= len(digits) <= 19 and _luhn(digits):
@@ -65,6 +73,11 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     return [(a, KINDS[k], b) for a, k, b in sorted(spans)]
 
 
+def in_order(spans: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """By start, then by kind as listed, terms last."""
+    return sorted(spans, key=lambda s: (s[0], (*KINDS, "term").index(s[1]), s[2]))
+
+
 _SPANS = "array<struct<start:bigint,kind:string,end:bigint>>"
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
 
@@ -85,8 +98,8 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
     return terms, hash_words(data, terms, fold_case=True)
 
 
-def disclosing_terms(docs: DataFrame, text_col: str) -> np.ndarray:
-    """The hashes, in order, of the terms that give personal data away."""
+def disclosing_terms(docs: DataFrame, text_col: str) -> DataFrame:
+    """``term``: the hashes of the terms that give personal data away."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,21 +116,30 @@ def disclosing_terms(docs: DataFrame, text_col: str) -> np.ndarray:
             hashes, text = hashes[new], text[new]
             keys, first, n = np.unique(hashes, return_index=True, return_counts=True)
             sums = np.add.reduceat(held[text], first, axis=0) if len(first) else held[:0]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), *(pa.array(c.copy()) for c in sums.T)], ["term", "n", *KINDS])
+            keys, n, sums = [*keys.view(np.int64), None], np.append(n, batch.num_rows), np.vstack((sums, held.sum(axis=0)))  # null: all documents
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(n), *(pa.array(c.copy()) for c in sums.T)], ["term", "n", *KINDS])
 
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null").distinct()
     counts = map_batches(texts, count, "term long, n long, " + ", ".join(f"{k} long" for k in KINDS))
     known = counts.groupBy("term").agg(F.sum("n").alias("n"), *[F.sum(k).alias(k) for k in KINDS])
-    together = F.greatest(*KINDS)
-    found = known.where((together >= MIN_DOCUMENTS) & (together >= MAX_DISCLOSURE * F.col("n"))).select("term")
-    return np.sort(found.toArrow()["term"].to_numpy().view(np.uint64))
+    known = write_once(known, "terms")
+    total = known.where("term is null").first()
+    return known.where("term is not null").where(reduce(Column.__or__, [_discloses(k, total[k] / total["n"]) for k in KINDS if total and total[k]], F.lit(False))).select("term")
+
+
+def _discloses(kind: str, usual: float) -> Column:
+    """Whether a term's documents have data of a kind much more often than all documents, where ``usual`` is their share."""
+    share = F.col(kind) / F.col("n")
+    bits = lambda p, q: F.when(p > 0, p * F.log2(p / q)).otherwise(0)
+    carried = F.col("n") * (bits(share, usual) + (bits(1 - share, 1 - usual) if usual < 1 else 0))
+    return (share - usual >= MAX_DISCLOSURE * (1 - usual)) & (share > usual) & (carried >= MIN_BITS)
 
 
 def spans_of(texts: pa.Array, disclosing: np.ndarray) -> tuple[list, list]:
-    """For each text the (start, kind, end) of personal data by pattern, and the same with disclosing terms."""
+    """For each text the (start, kind, end) of personal data by pattern, and of disclosing terms outside those."""
     listed = [t or "" for t in texts.to_pylist()]
     base = [find_spans(t) for t in listed]
-    spans = [list(s) for s in base]
+    spans: list[list] = [[] for _ in base]
     data, offsets = text_bytes(texts)
     terms, hashes = _terms(data, offsets)
     hits = np.flatnonzero(np.isin(hashes, disclosing))
@@ -132,22 +154,55 @@ def spans_of(texts: pa.Array, disclosing: np.ndarray) -> tuple[list, list]:
                 covered[i][low:high] = b"\1" * (high - low)
         if not any(covered[i][a:b]) and any(c.isalpha() for c in listed[i][a:b]):
             spans[i].append((a, "term", b))
-    return base, [sorted(s) for s in spans]
+    return base, spans
+
+
+def _search(rows: DataFrame, disclosing: DataFrame, finish: Callable, schema: str) -> DataFrame:
+    """``finish(row, text, base, spans)`` of all rows (row, text), a batch at a time.
+
+    Every task gets at most ``TERMS_AT_ONCE`` terms.  If there are more, the rows are gone
+    through again for the next ones, and carry along what was found.
+    """
+    kind = f"row {rows.schema['row'].dataType.simpleString()}, text string, terms {_SPANS}"
+    parts = max(1, -(-disclosing.count() // TERMS_AT_ONCE))
+
+    def search_for(part: int, rows: DataFrame) -> DataFrame:
+        wanted = disclosing.where(F.pmod("term", F.lit(parts)) == part).toArrow()["term"].to_numpy()
+        wanted = rows.sparkSession.sparkContext.broadcast(np.sort(wanted.view(np.uint64)))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                base, terms = spans_of(batch.column(1), wanted.value)
+                terms = [new + [tuple(s.values()) for s in old or []] for new, old in zip(terms, batch.column(2).to_pylist())]
+                if part < parts - 1:
+                    yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _span_array(terms)], ["row", "text", "terms"])
+                else:
+                    yield finish(batch.column(0), batch.column(1), base, [in_order(a + b) for a, b in zip(base, terms)])
+
+        return map_batches(rows, search, kind if part < parts - 1 else schema)
+
+    rows = rows.select("row", "text", F.lit(None).cast(_SPANS).alias("terms"))
+    for part in range(parts - 1):
+        rows = write_once(search_for(part, rows), "terms-found")
+    return search_for(parts - 1, rows)
+
+
+def _span_array(spans: list[list[tuple]]) -> pa.Array:
+    return pa.array([[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans], _SPAN_TYPE)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``base`` (spans by pattern) and ``spans`` (with disclosing terms) of every row.
 
-    Spans count code points, end exclusive.  Null texts are empty and have none.
+    Spans count code points, end exclusive.  Null texts are empty and have none; repeated
+    rows each have a result; an empty table gives none.
     """
-    disclosing = docs.sparkSession.sparkContext.broadcast(disclosing_terms(docs, text_col))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [pa.array([[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans], _SPAN_TYPE) for spans in spans_of(batch.column(1), disclosing.value)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "base", "spans"])
+    def finish(row: pa.Array, text: pa.Array, base: list, spans: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([row.field(0), _span_array(base), _span_array(spans)], ["doc_id", "base", "spans"])
 
-    return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col)), find, f"doc_id long, base {_SPANS}, spans {_SPANS}")
+    rows = docs.select(F.struct(F.col(id_col).cast("long").alias("doc_id")).alias("row"), F.col(text_col).alias("text"))
+    return _search(rows, disclosing_terms(docs, text_col), finish, f"doc_id long, base {_SPANS}, spans {_SPANS}")
 
 
 def mask(text: str, spans: list[tuple[int, str, int]]) -> str:
@@ -161,18 +216,14 @@ def mask(text: str, spans: list[tuple[int, str, int]]) -> str:
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The same rows and columns with all personal data and disclosing terms masked."""
-    disclosing = docs.sparkSession.sparkContext.broadcast(disclosing_terms(docs, text_col))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
+    """The same rows and columns with all personal data and disclosing terms masked; null texts stay null."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = spans_of(batch.column(1), disclosing.value)[1]
-            texts = [mask(t, s) if s else t for t, s in zip(batch.column(1).to_pylist(), spans)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
+    def finish(row: pa.Array, text: pa.Array, base: list, spans: list) -> pa.RecordBatch:
+        texts = [mask(t, s) if s else t for t, s in zip(text.to_pylist(), spans)]
+        return pa.RecordBatch.from_arrays([row, pa.array(texts, pa.string())], ["row", "text"])
 
-    masked = map_batches(rows, apply, f"row {kind}, text string")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    masked = _search(rows, disclosing_terms(docs, text_col), finish, f"row {rows.schema['row'].dataType.simpleString()}, text string")
     return masked.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
