@@ -19,16 +19,17 @@ def default_tokenizer() -> str:
 
 
 @lru_cache(maxsize=2)
-def load_encoder(path: str) -> WordIds:
-    """The encoder of a tokenizer file, kept for the life of a worker.
+def load_encoder(path: str, special_as_text: bool = True) -> WordIds:
+    """The encoder of a tokenizer file, kept for the life of a worker; it adds no special tokens.
 
-    Strings of special tokens inside a text are ordinary text, and no special tokens are added.
+    The string of a special token inside a text is ordinary text, so nobody can write one into
+    a document.  Without ``special_as_text`` it gives that token, as in the library's own default.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     opens = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     for piece, i in tokenizer.get_vocab().items():
         opens[i] = piece.startswith("Ġ")  # how byte-level vocabularies write a space

@@ -39,18 +39,21 @@ class _Packer:
         self.placed: list[tuple] = []
 
     def add(self, doc_id, ids: np.ndarray, n_prompt: int) -> None:
-        """Takes an example; what surely fills whole sequences goes out at once."""
-        step = int(min(self.limits[0], self.limits[2]))
+        """Takes an example, in pieces only if it exceeds a limit; what surely fills a sequence goes out at once."""
+        size, _, loss = map(int, self.limits)
         start = 0
-        while len(ids) - start > step or (start == 0 and len(ids) == step):
-            self._place((doc_id, ids, start, start + step, n_prompt), 0)
-            self.sequence += 1
-            start += step
-        if start < len(ids):
-            self._wait((doc_id, ids, start, len(ids), n_prompt))
-        if len(self.waiting) >= POOL:
-            while len(self.waiting) > POOL // 2:
-                self.fill()
+        while start < len(ids):
+            stop = min(len(ids), start + size, max(start, n_prompt) + loss)
+            piece = doc_id, ids, start, stop, n_prompt
+            if stop - start == size:
+                self._place(piece, 0)
+                self.sequence += 1
+            else:
+                self._wait(piece)
+            start = stop
+            if len(self.waiting) >= POOL:
+                while len(self.waiting) > POOL // 2:
+                    self.fill()
 
     def _wait(self, piece: tuple) -> None:
         _, _, start, stop, n_prompt = piece
@@ -101,14 +104,15 @@ class _Packer:
 
 
 def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prompt_col: str | None = None, tokenizer: str | None = None,
-               end_id: int = 0, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS, max_loss_tokens: int | None = None, cut: bool = True) -> DataFrame:
+               end_id: int = 0, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS, max_loss_tokens: int | None = None, cut: bool = True,
+               special_as_text: bool = True) -> DataFrame:
     """One row per piece of an example: where it lies in its example and in which sequence.
 
     An example is the ids of its prompt, if there is a prompt column, those of its text
     and ``end_id``; all but the prompt's bear loss.  ``ids`` holds the piece's ids as
     little-endian unsigned 32-bit numbers, ``start`` the example's ids before the piece,
-    ``offset`` the sequence's tokens before it.  Examples longer than a sequence are always
-    cut; others only with ``cut``.  Null and empty texts give the end id alone; repeated
+    ``offset`` the sequence's tokens before it.  Examples that exceed a limit by themselves are
+    always cut; others only with ``cut``.  For ``special_as_text`` see ``load_encoder``.  Null and empty texts give the end id alone; repeated
     rows and rows without an id are examples of their own; an empty table gives no rows.
     """
     path = tokenizer or default_tokenizer()
@@ -117,7 +121,7 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     columns += [F.col(prompt_col).alias("prompt")] if prompt_col else []
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(path)
+        encoder = load_encoder(path, special_as_text)
         packer = _Packer(limits, cut, TaskContext.get().partitionId() << 40)
         for batch in batches:
             ids, bounds = encoder.encode(batch.column(1))
@@ -133,5 +137,5 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def packed_documents(spark, base_dir: str) -> DataFrame:
     """All documents packed into training sequences, with a checksum of each piece's ids."""
-    pieces = pack_texts(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    pieces = pack_texts(spark.read.parquet(f"{base_dir}/documents.parquet"), special_as_text=False)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -122,16 +122,17 @@ class ShardReader:
 
 
 def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None, end_id: int = END_ID,
-                 block_ids: int = BLOCK_IDS, shard_ids: int = SHARD_IDS, bits: bool = False) -> None:
+                 block_ids: int = BLOCK_IDS, shard_ids: int = SHARD_IDS, bits: bool = False, special_as_text: bool = True) -> None:
     """Encodes every text, appends ``end_id``, and writes the ids in ascending order of document id.
 
     Rows without an id come first; rows that share an id follow each other, ordered by
-    text.  Null texts are empty.  A shard closes once it holds ``shard_ids`` ids.
+    text.  Null texts are empty.  A shard closes once it holds ``shard_ids`` ids.  For
+    ``special_as_text`` see ``load_encoder``.
     """
     file = tokenizer or default_tokenizer()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition, number = load_encoder(file), TaskContext.get().partitionId(), 0
+        encoder, partition, number = load_encoder(file, special_as_text), TaskContext.get().partitionId(), 0
         shard = ShardWriter(partition, number, block_ids, bits)
         for batch in batches:
             ids, bounds = encoder.encode(batch.column(1))
@@ -187,7 +188,7 @@ def stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     of all earlier files.  Only one row per file goes through the running total.
     """
     path = f"{shared_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
-    write_tokens(spark.read.parquet(f"{base_dir}/documents.parquet"), path)
+    write_tokens(spark.read.parquet(f"{base_dir}/documents.parquet"), path, special_as_text=False)
     found = read_tokens(spark, path).select("doc_id", "shard", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")).checkpoint()
     before = F.sum("shard_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = found.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens")).select("shard", F.coalesce(before, F.lit(0)).alias("before"))

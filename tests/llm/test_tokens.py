@@ -36,6 +36,20 @@ def test_word_memory_gives_the_library_ids(tokenizer):
     assert len(encoder.encode(pa.array([], pa.string()))[0]) == 0
 
 
+def test_special_tokens_are_given_on_request(spark):
+    from tokenizers import Tokenizer
+
+    plain, encoder = Tokenizer.from_file(default_tokenizer()), load_encoder(default_tokenizer(), special_as_text=False)
+    texts = [*ODD_TEXTS, "<|endoftext|>", "a <|endoftext|>b  <|endoftext|> c", "x<|endoftext|><|endoftext|>  y", " <|endoftext|> z"]
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts))
+        for i, text in enumerate(texts):
+            assert ids[bounds[i]:bounds[i + 1]].tolist() == ids_by_library(plain, text), text
+    docs = spark.createDataFrame([(1, "a<|endoftext|>")], "doc_id long, text string")
+    assert np.frombuffer(pack_texts(docs, special_as_text=False).first().ids, "<u4").tolist() == [64, 50256, 0]
+    assert len(pack_texts(docs).first().ids) > 4 * 3
+
+
 @pytest.mark.parametrize("bits", [False, True])
 @pytest.mark.parametrize("n", [0, 1, 7, 8, 1001])
 def test_planes_round_trip(bits, n):
@@ -118,3 +132,27 @@ def test_checksum_is_that_of_the_piece(spark, tokenizer, tmp_path):
     spark.createDataFrame([(1, "a few words")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     row = packed_documents(spark, str(tmp_path)).first()
     assert row.ids_crc32 == zlib.crc32(np.array(ids_by_library(tokenizer, "a few words") + [0], "<u4").tobytes())
+
+
+def test_examples_within_the_limits_stay_whole(spark):
+    # Invented instructions and answers.
+    docs = spark.createDataFrame([(i, "answer" + " yes" * 98, "why" + " so" * 499) for i in range(200)], "doc_id long, text string, prompt string").coalesce(1)
+    pack = lambda **more: pack_texts(docs, prompt_col="prompt", max_loss_tokens=256, **more).collect()
+    assert all(p.start == 0 and (p.length, p.loss_tokens) == (600, 100) for p in pack(cut=False))
+    pieces = pack()
+    assert sum(p.length for p in pieces) == 200 * 600 and len({p.sequence_id for p in pieces}) <= 125
+
+
+def test_written_documents_have_the_right_places_and_checksums(spark, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer
+
+    from carescore.llm import tokenstore
+
+    texts = ODD_TEXTS * 2
+    spark.createDataFrame([(3 * i - 20, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    plain, expected, start = Tokenizer.from_file(default_tokenizer()), {}, 0
+    for i, text in enumerate(texts):
+        ids = np.array(ids_by_library(plain, text) + [2], "<u4")
+        expected[3 * i - 20] = start, len(ids), zlib.crc32(ids.tobytes())
+        start += len(ids)
+    assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in tokenstore.stored_documents(spark, str(tmp_path)).collect()} == expected
