@@ -76,6 +76,38 @@ def tag_calls(calls: DataFrame, keys=()) -> DataFrame:
     )
 
 
+def _best_version(keys) -> Window:
+    """Versions of one ticket id: the latest close time first, open ones last; ties go by the other columns."""
+    others = ("userid", "tickettype", "faulttype", "subfaulttype", "tt_creation_time")
+    return Window.partitionBy(*keys, "id").orderBy(F.col("close_time").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in others])
+
+
+def _clean_ticket_columns(asof: Column) -> list[Column]:
+    us = micros_between(F.col("tt_creation_time"), F.coalesce(F.col("close_time"), asof))
+    return [
+        F.col("id"),
+        clean_text(F.col("userid")).alias("userid"),
+        clean_label(F.col("tickettype")).alias("ticket_type"),
+        clean_label(F.col("faulttype")).alias("fault_type"),
+        clean_label(F.col("subfaulttype")).alias("sub_fault_type"),
+        F.col("tt_creation_time").alias("creation_time"),
+        (us / F.lit(float(MICROS_PER_HOUR))).alias("duration_hours"),
+        us.alias("duration_us"),
+    ]
+
+
+def clean_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
+    """The kept tickets alone, as :func:`tag_tickets` chooses them.
+
+    The last year is a filter of the scan, and each task keeps one version of an id before
+    the one shuffle, so neither old tickets nor copies travel.
+    """
+    keys, asof = list(keys), ts_literal(as_of)
+    recent = tickets.where(F.col("tt_creation_time") >= asof - F.expr("INTERVAL 1 YEAR"))
+    kept = recent.withColumn("_version", F.row_number().over(_best_version(keys))).where("_version = 1 and userid is not null")
+    return kept.select(*keys, *_clean_ticket_columns(asof))
+
+
 TICKET_COLUMNS = ["id", "userid", "tickettype", "faulttype", "subfaulttype", "tt_creation_time", "close_time"]
 
 
@@ -103,7 +135,6 @@ def tag_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
         F.col("faulttype").asc_nulls_first(), F.col("subfaulttype").asc_nulls_first(),
         F.col("tt_creation_time").asc_nulls_first(),
     )
-    us = micros_between(created, F.coalesce(F.col("close_time"), asof))
     reason = _first_reason(
         (created.isNull(), "bad_time"),
         (created < cutoff, "too_old"),
@@ -126,14 +157,7 @@ def tag_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
             F.col("id").alias("ticket_id"),
             F.col("userid").alias("raw_userid"),
             fmt_time(created).alias("raw_time"),
-            F.col("id"),
-            clean_text(F.col("userid")).alias("userid"),
-            clean_label(F.col("tickettype")).alias("ticket_type"),
-            clean_label(F.col("faulttype")).alias("fault_type"),
-            clean_label(F.col("subfaulttype")).alias("sub_fault_type"),
-            created.alias("creation_time"),
-            (us / F.lit(float(MICROS_PER_HOUR))).alias("duration_hours"),
-            us.alias("duration_us"),
+            *_clean_ticket_columns(asof),
             F.col("_part.reason").alias("reason"),
             F.col("_part.n").alias("_n"),
         )
@@ -212,6 +236,8 @@ def tag_source(name: str, raw: DataFrame, as_of, keys=()) -> DataFrame:
 def clean_source(name: str, raw: DataFrame, as_of, exact: bool = False, keys=()) -> DataFrame:
     """The clean scoring rows of one source; ``exact`` keeps the exact duration column."""
     cols = list(keys) + CLEAN_COLUMNS[name] + (EXACT_COLUMNS[name] if exact else [])
+    if name == "tickets":
+        return clean_tickets(raw, as_of, keys).select(*cols)
     return tag_source(name, raw, as_of, keys).where(F.col("reason").isNull()).select(*cols)
 
 
