@@ -15,6 +15,8 @@ Nothing is overwritten or removed; files of replaced attempts remain.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,11 @@ def _run_time():
     return F.date_format(F.col("run_date"), "HHmmssSSSSSS")
 
 
+def newest(times: list[datetime]) -> list[datetime]:
+    """Picks the newest run."""
+    return times[-1:]
+
+
 class HistoryStore:
     """A partitioned score history at ``path`` (any Hadoop-compatible folder)."""
 
@@ -114,19 +121,22 @@ class HistoryStore:
         rows = self._read(self.runs_path, ddl, basePath=self.runs_path)
         return self.spark.createDataFrame([], ddl) if rows is None else rows
 
-    def read(self, all_columns: bool = False) -> DataFrame:
-        """History rows of recorded runs only: the eight history columns, or every stored score column."""
+    def read(self, all_columns: bool = False, pick: Callable[[list[datetime]], Iterable[datetime]] | None = None) -> DataFrame:
+        """History rows of recorded runs only: the eight history columns, or every stored score column.
+
+        ``pick`` chooses among the recorded run times, in ascending order; by default all
+        are read.  The run log is looked up now, so the scan names its partitions, reads no
+        others, and goes on reading the same runs whatever is published meanwhile.
+        """
         cols = [n for n, _ in STORED_FIELDS] if all_columns else HISTORY_COLUMNS
-        recorded = self._recorded().select(_run_day().alias("run_day"), _run_time().alias("run_time"), "attempt")
-        return self._stored_rows().join(recorded, PARTITION_COLUMNS, "left_semi").select(*cols)
+        recorded = {r["run_date"]: r["attempt"] for r in self._recorded().orderBy("run_date").collect()}
+        chosen = recorded if pick is None else set(pick(list(recorded)))
+        places = [f"{t:%Y-%m-%d/%H%M%S%f}/{attempt}" for t, attempt in recorded.items() if t in chosen]
+        return self._stored_rows().where(F.concat_ws("/", *PARTITION_COLUMNS).isin(places)).select(*cols)
 
     def run_rows(self, run_date) -> DataFrame:
-        """The rows of one recorded run (partition-pruned read)."""
-        t = F.lit(str(run_date)).cast("timestamp_ntz")
-        day, time = F.date_format(t, "yyyy-MM-dd"), F.date_format(t, "HHmmssSSSSSS")
-        recorded = self._recorded().where(F.col("run_date") == t).select("attempt")
-        rows = self._stored_rows().where((F.col("run_day") == day) & (F.col("run_time") == time))
-        return rows.join(recorded, "attempt", "left_semi").select(*HISTORY_COLUMNS)
+        """The rows of one recorded run."""
+        return self.read(pick=lambda times: [t for t in times if t == datetime.fromisoformat(str(run_date))])
 
     def import_history(self, history: DataFrame) -> None:
         """Bring an existing flat history table into the store, each run recorded.
