@@ -78,6 +78,26 @@ class WeightProfile:
         return f"coalesce(try_element_at(map({pairs}), `{label}`), {default})"
 
 
+@dataclass(frozen=True)
+class ProfileChoice:
+    """Several profiles in one pass: each row is weighed by the profile that its column ``by`` names."""
+
+    profiles: dict[str, WeightProfile]
+    by: str = "profile"
+
+    def weight(self, dimension: str, label: str) -> Column:
+        cases = " ".join(f"when {_sql_string(name)} then {p.weight_sql(dimension, label)}" for name, p in self.profiles.items())
+        return F.expr(f"case `{self.by}` {cases} end")
+
+
+def with_changes(weights: DataFrame, changes) -> DataFrame:
+    """The weight table with some weights set: (dimension, label, weight), a NULL label for a default."""
+    rows = [(d, l, Decimal(str(w))) for d, l, w in changes]
+    new = weights.sparkSession.createDataFrame(rows, f"dimension STRING, label STRING, weight {WEIGHT_TYPE}")
+    same = (F.col("old.dimension") == F.col("new.dimension")) & F.col("old.label").eqNullSafe(F.col("new.label"))
+    return weights.alias("old").join(new.alias("new"), same, "left_anti").select("dimension", "label", F.col("weight").cast(WEIGHT_TYPE)).union(new)
+
+
 def _sql_string(text: str) -> str:
     """A SQL string literal holding ``text`` exactly."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -46,6 +46,12 @@ def _first_reason(*pairs) -> Column:
     return expr
 
 
+def call_hours() -> Column:
+    """Hours from a raw call's minutes; what isn't a plain number counts as 0."""
+    minutes = clean_text(F.col("call_duration"))
+    return F.when(minutes.rlike(PLAIN_NUMBER), minutes.try_cast("double") / F.lit(60.0)).otherwise(F.lit(0.0))
+
+
 def tag_calls(calls: DataFrame, keys=()) -> DataFrame:
     """Raw calls with cleaned values and their drop reason (NULL when kept)."""
     dur = clean_text(F.col("call_duration"))
@@ -59,7 +65,7 @@ def tag_calls(calls: DataFrame, keys=()) -> DataFrame:
         fmt_time(F.col("entry_time")).alias("raw_time"),
         clean_text(F.col("userid")).alias("userid"),
         F.col("entry_time"),
-        F.when(plain, minutes / F.lit(60.0)).otherwise(F.lit(0.0)).alias("hours"),
+        call_hours().alias("hours"),
         # Exact call time in millionths of a minute, for exact scores and sums.
         F.when(plain & (minutes > longest), F.lit(longest * 1_000_000))
         .when(plain & (minutes < -longest), F.lit(-longest * 1_000_000))
