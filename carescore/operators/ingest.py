@@ -102,16 +102,20 @@ def _clean_ticket_columns(asof: Column) -> list[Column]:
     ]
 
 
+def latest_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
+    """The raw row of each ticket id that counts at ``as_of``, of those created in the last year."""
+    recent = tickets.where(F.col("tt_creation_time") >= ts_literal(as_of) - F.expr("INTERVAL 1 YEAR"))
+    return recent.withColumn("_version", F.row_number().over(_best_version(keys))).where("_version = 1").drop("_version")
+
+
 def clean_tickets(tickets: DataFrame, as_of, keys=()) -> DataFrame:
     """The kept tickets alone, as :func:`tag_tickets` chooses them.
 
     The last year is a filter of the scan, and each task keeps one version of an id before
     the one shuffle, so neither old tickets nor copies travel.
     """
-    keys, asof = list(keys), ts_literal(as_of)
-    recent = tickets.where(F.col("tt_creation_time") >= asof - F.expr("INTERVAL 1 YEAR"))
-    kept = recent.withColumn("_version", F.row_number().over(_best_version(keys))).where("_version = 1 and userid is not null")
-    return kept.select(*keys, *_clean_ticket_columns(asof))
+    kept = latest_tickets(tickets, as_of, list(keys)).where("userid is not null")
+    return kept.select(*keys, *_clean_ticket_columns(ts_literal(as_of)))
 
 
 TICKET_COLUMNS = ["id", "userid", "tickettype", "faulttype", "subfaulttype", "tt_creation_time", "close_time"]
