@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carescore.functions.text import WHITE_SPACE
+
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -41,9 +43,9 @@ def age_days(ts: Column, as_of: Column) -> Column:
 def parse_text_time(text: Column) -> Column:
     """A text time in the form YYYY-MM-DD HH:MM:SS (space or 'T', optional fraction).
 
-    Anything else, or a date or time that does not exist, gives NULL.
+    White space around it doesn't matter.  Anything else, or a date or time that does not exist, gives NULL.
     """
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(t.rlike(_TEXT_TIME), F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
 
 

@@ -37,6 +37,7 @@ SOURCE_REASONS = {
 MINUTES_TYPE = "decimal(18,6)"
 # One row's time is exact up to this many hours; what goes beyond is kept as a DOUBLE.
 LONGEST_HOURS = 10_000
+COPIES_AT_ONCE = 10_000
 
 
 def _first_reason(*pairs) -> Column:
@@ -313,8 +314,10 @@ def rejected_rows(raw: dict, as_of) -> DataFrame:
             continue
         dropped = tag_source(name, df, as_of).where(F.col("reason").isNotNull())
         if name == "tickets":
-            # Give every counted copy its own row again.
-            dropped = dropped.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+            # Give every counted copy its own row again; the copies of a ticket are dealt out in portions.
+            portions = dropped.withColumn("_from", F.explode(F.expr(f"sequence(0L, _n - 1, {COPIES_AT_ONCE}L)")))
+            size = F.least(F.col("_n") - F.col("_from"), F.lit(COPIES_AT_ONCE))
+            dropped = portions.repartition("ticket_id", "_from").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
         parts.append(dropped.select(F.lit(name).alias("source"), "reason", "ticket_id", "raw_userid", "raw_time"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    AtomicType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    NullType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 SCHEMAS = {
     "call_records": (
@@ -67,6 +80,14 @@ class SourceError(ValueError):
     """A source that cannot be read or does not have its declared columns."""
 
 
+# The stored types that each declared type can be read from; NullType is a column without any value.
+_READ_AS = {
+    StringType: AtomicType | NullType,
+    TimestampNTZType: TimestampNTZType | TimestampType | DateType | NullType,
+    **dict.fromkeys([LongType, IntegerType, DoubleType, DecimalType], NumericType | NullType),
+}
+
+
 def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
@@ -78,8 +99,9 @@ def normalize_name(name: str) -> str:
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Rename columns to their normal form and select the declared columns and types.
 
-    A column whose stored type differs from the declared one is cast with
-    ``try_cast``; a missing column raises :class:`SourceError`.
+    Stored types may differ where every value has a counterpart: any plain type for text,
+    other numbers for numbers, dates and other timestamps for times.  Anything else, such as
+    times kept as text, raises :class:`SourceError`, as a missing column does.
     """
     schema = schema_of(table)
     by_norm = {}
@@ -94,6 +116,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         src = by_norm[f.name]
         c = F.col(f"`{src}`")
         if stored[src] != f.dataType:
+            if not isinstance(stored[src], _READ_AS[type(f.dataType)]):
+                raise SourceError(f"source {table} has {f.name} as {stored[src].simpleString()}, not {f.dataType.simpleString()}")
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
