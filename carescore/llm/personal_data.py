@@ -122,7 +122,7 @@ def disclosing_terms(docs: DataFrame, text_col: str) -> DataFrame:
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null").distinct()
     counts = map_batches(texts, count, "term long, n long, " + ", ".join(f"{k} long" for k in KINDS))
     known = counts.groupBy("term").agg(F.sum("n").alias("n"), *[F.sum(k).alias(k) for k in KINDS])
-    known = write_once(known, "terms")
+    known = write_once(known.where(F.col("term").isNull() | (F.greatest(*KINDS) > 0)), "terms")  # others disclose nothing
     total = known.where("term is null").first()
     return known.where("term is not null").where(reduce(Column.__or__, [_discloses(k, total[k] / total["n"]) for k in KINDS if total and total[k]], F.lit(False))).select("term")
 
