@@ -4,11 +4,12 @@ Weights arrive as a small table ``(dimension, label, weight)``.  A NULL label
 is the dimension's default weight.  Matching is exact and case-sensitive; the
 text 'None' is an ordinary label.  The profile is size-checked, validated and
 turned into map literals, so every lookup runs inside generated code with no
-join at all.
+join at all, and takes the same time however many labels there are.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -20,6 +21,7 @@ from carescore import profile as P
 WEIGHT_TYPE = "decimal(6,2)"
 # A profile is a parameter table; anything larger is not a profile.
 MAX_PROFILE_ROWS = 100_000
+LABELS_PER_MAP = 8
 
 
 class ProfileError(ValueError):
@@ -74,8 +76,13 @@ class WeightProfile:
         entries = self.labels.get(dimension, {})
         if not entries:
             return default
-        pairs = ", ".join(f"{_sql_string(k)}, CAST({v} AS {WEIGHT_TYPE})" for k, v in sorted(entries.items()))
-        return f"coalesce(try_element_at(map({pairs}), `{label}`), {default})"
+        # A map is searched from its start, so labels are dealt out by checksum to maps of a few entries each.
+        parts = [[] for _ in range(-(-len(entries) // LABELS_PER_MAP))]
+        for k, v in sorted(entries.items()):
+            parts[zlib.crc32(k.encode()) % len(parts)].append(f"{_sql_string(k)}, CAST({v} AS {WEIGHT_TYPE})")
+        maps = ", ".join(f"CAST(map({', '.join(p)}) AS map<string, {WEIGHT_TYPE}>)" for p in parts)
+        part = f"element_at(array({maps}), CAST(crc32(`{label}`) % {len(parts)} AS INT) + 1)" if len(parts) > 1 else maps
+        return f"coalesce(try_element_at({part}, `{label}`), {default})"
 
 
 @dataclass(frozen=True)
