@@ -25,6 +25,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from carescore.sources.history_store import STORED_DDL
+
 SCHEMAS = {
     "call_records": (
         "userid STRING, entry_time TIMESTAMP_NTZ, call_duration STRING, call_detail_log_group STRING, "
@@ -54,6 +56,7 @@ SCHEMAS = {
         "userid STRING, total_tickets BIGINT, total_outages BIGINT, total_activities BIGINT, "
         "total_calls BIGINT, predicted_score DOUBLE, score_category STRING, run_date TIMESTAMP_NTZ"
     ),
+    "score_archive": STORED_DDL,
     "score_weights": "dimension STRING, label STRING, weight DECIMAL(6,2)",
     "gateway_rules": "rule_order INT, city_keyword STRING, gateway STRING",
 }
