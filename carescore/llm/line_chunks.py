@@ -4,10 +4,14 @@ Two neighbouring lines are a pair.  A line goes if a pair it belongs to also sta
 earlier place (lower document id, then position), so a passage goes from its first line to
 its last, however short it is; an equal line stays at an earlier place.
 
-Pairs are looked up in two steps.  A text is cut into chunks of pairs where a pair's own
-digest says so, so that an inserted line moves the cuts next to it only.  Of equal chunks
-all but the first go as a whole, which settles copies; only the pairs of different chunks
-are compared one by one.  Digests of 128 bits (BLAKE2b) stand for the bytes.
+Pairs are looked up in two steps.  A text is cut into chunks where a rolling hash over the
+hashes of its lines says so, so that an inserted line moves the cuts next to it only.  Of
+equal chunks all but the first go as a whole, which settles copies; only the pairs of
+different chunks are looked up one by one.
+
+Digests of 128 bits (BLAKE2b) find the candidates.  Before anything is removed, the bytes
+behind each repeated digest are compared at all its places; if they differ anywhere, what
+has this digest stays.
 """
 
 from __future__ import annotations
@@ -22,9 +26,11 @@ from pyspark.sql import functions as F
 
 from carescore.llm.personal_data import row_key
 from carescore.llm.tasks import map_batches
-from carescore.llm.textbatch import Words, split_words, text_bytes
+from carescore.llm.textbatch import Words, hash_words, mix, split_words, text_bytes
+from carescore.session import shared_dir
 
 MEAN_PAIRS = 4
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _LINE_BYTES = np.ones(256, dtype=bool)
 _LINE_BYTES[0x0A] = False
 _PAIR = np.dtype([("a", np.int64), ("b", np.int64)])
@@ -43,9 +49,10 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list
     """Chunks of pairs: their text, the number of their first line in it, their digest and those of their pairs."""
     raw, lines = _lines(texts)
     text = lines.text_of()
+    hashes = hash_words(np.frombuffer(raw, np.uint8), lines)
     at = np.flatnonzero(text[1:] == text[:-1])  # the first line of each pair
     pairs = _digests(raw, lines.start[at], lines.end[at + 1])
-    closes = pairs["a"] % MEAN_PAIRS == 0
+    closes = mix(hashes[at] * _BASE + hashes[at + 1]) % np.uint64(MEAN_PAIRS) == 0  # rolls on by a line each time
     closes[:-1] |= text[at[1:]] != text[at[:-1]]
     closes[-1:] = True
     last = np.flatnonzero(closes)
@@ -80,17 +87,38 @@ def _pair_rows(chunks: DataFrame) -> DataFrame:
     return map_batches(chunks.select("id", "key", "line", "pairs"), unpack, "a long, b long, id long, key long, line int")
 
 
-def repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``key`` and ``gone``: the line numbers and counts of the repeated pairs of each document that has some."""
+def repeated_places(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every place of each repeated digest: ``a``, ``b``, ``key``, ``line``, ``pairs``, and whether it is the first."""
     place = F.struct("id", "key", "line")
     kinds = _chunk_rows(docs, id_col, text_col, with_pairs=True).groupBy("a", "b").agg(F.min(F.struct("id", "key", "line", "pairs")).alias("kept"), F.max(place).alias("last")).checkpoint()
     kept = F.struct("kept.id", "kept.key", "kept.line")
     copied = kinds.select("a", "b", kept.alias("kept"), "last").where("kept != last").select("a", "b", "kept")
-    copies = _chunk_rows(docs, id_col, text_col, with_pairs=False).join(copied, ["a", "b"]).where(place != F.col("kept")).select("key", "line", "pairs")
+    columns = ["a", "b", "key", "line", "pairs", (place == F.col("kept")).alias("first")]
+    copies = _chunk_rows(docs, id_col, text_col, with_pairs=False).join(copied, ["a", "b"]).select(columns)
     pairs = _pair_rows(kinds.select("kept.*"))
     known = pairs.groupBy("a", "b").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("a", "b", "kept")
-    single = pairs.join(known, ["a", "b"]).where(place != F.col("kept")).select("key", "line", F.lit(1).alias("pairs"))
-    return copies.union(single).groupBy("key").agg(F.collect_set(F.struct("line", "pairs")).alias("gone"))
+    return copies.union(pairs.withColumn("pairs", F.lit(1)).join(known, ["a", "b"]).select(columns))
+
+
+def _bytes_at(rows: DataFrame, places: DataFrame, text_col: str) -> DataFrame:
+    """``a``, ``b`` and the ``bytes`` of the text at each of these places."""
+    wanted = places.groupBy("key").agg(F.collect_set(F.struct("a", "b", "line", "pairs")).alias("wanted"))
+
+    def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for text, found in zip(batch.column(0).field(text_col), batch.column(1).to_pylist()):
+                raw, lines = _lines(pa.array([text.as_py()], pa.string()))
+                out += [(x["a"], x["b"], raw[lines.start[x["line"]]:lines.end[x["line"] + x["pairs"]]]) for x in found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 3, (pa.int64(), pa.int64(), pa.binary()))], ["a", "b", "bytes"])
+
+    # The same rows, whole, are joined once more for the removal, so they are shuffled once.
+    return map_batches(rows.join(wanted, "key").select("row", "wanted"), lift, "a long, b long, bytes binary")
+
+
+def with_different_bytes(pieces: DataFrame) -> DataFrame:
+    """The digests ``a``, ``b`` that stand for different bytes at different places."""
+    return pieces.groupBy("a", "b").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")).where("low != high").select("a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None) -> DataFrame:
@@ -100,8 +128,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     in id and text are one document, which keeps what it was first with.  ``count_col``
     names a column to add with the number of stretches of lines removed.
     """
+    shared_dir(docs.sparkSession)
     struct = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(struct, row_key(id_col, text_col).alias("key")).join(repeated_lines(docs, id_col, text_col), "key", "left")
+    rows = docs.select(struct, row_key(id_col, text_col).alias("key"))
+    places = repeated_places(docs, id_col, text_col).checkpoint()
+    same = places.where("not first").join(with_different_bytes(_bytes_at(rows, places, text_col)), ["a", "b"], "left_anti")
+    rows = rows.join(same.groupBy("key").agg(F.collect_set(F.struct("line", "pairs")).alias("gone")), "key", "left")
     kind = docs.select(struct).schema["row"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carescore.session import shared_dir
+
 WHITE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
@@ -175,12 +177,14 @@ def keep_good_texts(docs: DataFrame, text_col: str = "text", min_probability: fl
     or all go; an empty table stays empty.
     """
     # Written once, or the optimizer would repeat the measures in every rule.
+    shared_dir(docs.sparkSession)
     found = measured(docs, text_col, docs.columns).checkpoint()
     return judged(found, fit_rules(found), min_probability).where("kept").select("row.*")
 
 
 def judged_documents(spark, base_dir: str) -> DataFrame:
     """The measures, the base rules' result and the verdict for all documents."""
+    shared_dir(spark)
     found = measured(spark.read.parquet(f"{base_dir}/documents.parquet"), "text", ["doc_id"]).checkpoint()
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged(found, fit_rules(found)).select("row.doc_id", *[f"measures.{m}" for m in shown], "base_failed", "kept", "probability")

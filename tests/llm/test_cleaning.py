@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 
 from carescore.llm import personal_data
-from carescore.llm.line_chunks import drop_repeated_lines
+from carescore.llm.line_chunks import drop_repeated_lines, with_different_bytes
 from carescore.llm.personal_data import find_personal_data, find_spans, mask_personal_data
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -153,3 +153,9 @@ def test_counts_digest_and_spans_of_the_report(spark, tmp_path):
         listed = ",".join(f"{k}:{a}:{b}" for a, k, b in spans)
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for _, k, _ in spans) for kind in personal_data.KINDS]
         assert r.base_sha256 == sha256(listed.encode()).hexdigest() and ",".join(x for x in r.spans.split(",") if "term" not in x) == listed
+
+
+def test_digests_of_different_bytes_are_found(spark):
+    pieces = [(1, 1, b"x\ny"), (1, 1, b"x\ny"), (1, 2, b"x\ny"), (1, 2, b"x\nz"), (2, 1, b"")]
+    rows = spark.createDataFrame([(a, b, bytearray(t)) for a, b, t in pieces], "a long, b long, bytes binary")
+    assert [tuple(r) for r in with_different_bytes(rows).collect()] == [(1, 2)]
