@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carescore.llm.tasks import map_batches, write_once
-from carescore.llm.textbatch import Words, hash_words, split_words, text_bytes
+from carescore.llm.textbatch import Words, hash_words, slices, split_words, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_DISCLOSURE = 0.5
@@ -90,11 +90,17 @@ def row_key(id_col: str, text_col: str) -> Column:
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
     """Whole words without the punctuation around them, and their hashes, which ignore ASCII case."""
     words = split_words(data, offsets)
-    inside = _TERM_BYTES[data]
-    before = np.concatenate(([0], np.cumsum(inside)))
-    low, high = before[words.start], before[words.end]
-    some, at = high > low, np.flatnonzero(inside)
-    terms = Words(at[low[some]], at[high[some] - 1] + 1, np.concatenate(([0], np.cumsum(some)))[words.first])
+    start, end = np.zeros_like(words.start), np.zeros_like(words.end)
+    for a, b in slices(words):
+        from_, to = words.start[a], words.end[b - 1]
+        inside = _TERM_BYTES[data[from_:to]]
+        before = np.zeros(len(inside) + 1, dtype=np.int64)
+        np.cumsum(inside, out=before[1:])
+        low, high = before[words.start[a:b] - from_], before[words.end[a:b] - from_]
+        some, at = high > low, np.flatnonzero(inside) + from_
+        start[a:b][some], end[a:b][some] = at[low[some]], at[high[some] - 1] + 1
+    some = end > start
+    terms = Words(start[some], end[some], np.concatenate(([0], np.cumsum(some)))[words.first])
     return terms, hash_words(data, terms, fold_case=True)
 
 
@@ -143,7 +149,8 @@ def spans_of(texts: pa.Array, disclosing: np.ndarray) -> tuple[list, list]:
     data, offsets = text_bytes(texts)
     terms, hashes = _terms(data, offsets)
     hits = np.flatnonzero(np.isin(hashes, disclosing))
-    chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # code points before each byte
+    chars = np.zeros(len(data) + 1, dtype=np.int32 if len(data) < 1 << 31 else np.int64)  # code points before each byte
+    np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
     text = terms.text_of()[hits]
     begin = chars[offsets[text]]
     covered: dict[int, bytearray] = {}

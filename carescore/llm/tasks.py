@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
@@ -44,13 +45,26 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from small_batches(iter((batch.slice(0, half), batch.slice(half))))
 
 
+def return_memory() -> None:
+    """Gives memory that is free again back to the system; a worker keeps it otherwise, even when idle."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` for functions that use this package's modules.
 
     They get small batches, so that arrays of several times a batch's size do no harm.
     """
     ship_package(df.sparkSession)
-    return df.mapInArrow(lambda batches: function(small_batches(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(small_batches(batches))
+        return_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def write_once(df: DataFrame, name: str) -> DataFrame:

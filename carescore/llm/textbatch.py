@@ -6,6 +6,7 @@ text; words are given by their start and end in that array and by a 64-bit hash.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,6 +67,15 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray =
     return Words(start, np.flatnonzero(closes) + 1, np.searchsorted(start, offsets))
 
 
+def slices(words: Words) -> Iterator[tuple[int, int]]:
+    """Bounds of groups of words that lie within ``_SLICE_BYTES``, or of one longer word."""
+    at = 0
+    while at < len(words.start):
+        to = max(at + 1, int(np.searchsorted(words.end, words.start[at] + _SLICE_BYTES, side="right")))
+        yield at, to
+        at = to
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit values; different values stay different."""
     x = x ^ (x >> np.uint64(30))
@@ -94,10 +104,8 @@ def hash_words(data: np.ndarray, words: Words, fold_case: bool = False) -> np.nd
     ``fold_case`` hashes A-Z as a-z.
     """
     out = np.empty(len(words.start), dtype=np.uint64)
-    at = 0
-    while at < len(out):
+    for at, to in slices(words):
         low = words.start[at]
-        to = max(at + 1, int(np.searchsorted(words.end, low + _SLICE_BYTES, side="right")))
         part = data[low:words.end[to - 1]]
         part = _FOLD[part] if fold_case else part
         up, down = _power_tables(max(len(part) + 1, _SLICE_BYTES + 1))
@@ -105,7 +113,6 @@ def hash_words(data: np.ndarray, words: Words, fold_case: bool = False) -> np.nd
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)], out=sums[1:])
         begin = words.start[at:to] - low
         out[at:to] = (sums[words.end[at:to] - low] - sums[begin]) * down[begin]
-        at = to
     return mix(out)
 
 

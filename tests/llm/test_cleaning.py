@@ -2,13 +2,16 @@
 
 import random
 import re
+import tracemalloc
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from carescore.llm import personal_data
 from carescore.llm.line_chunks import drop_repeated_lines, with_different_bytes
 from carescore.llm.personal_data import find_personal_data, find_spans, mask_personal_data
+from carescore.llm.textbatch import text_bytes
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -23,6 +26,16 @@ def test_spans_follow_the_plain_patterns():
         assert [(a, b) for a, k, b in spans if k == "ip"] == [m.span() for m in IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))], text
 
 
+def test_terms_of_a_long_batch_take_little_memory():
+    data, offsets = text_bytes(pa.array(["Some (plain) words, again and again. " * 100] * 1000))
+    personal_data._terms(data[:0], offsets[:1])
+    tracemalloc.start()
+    personal_data._terms(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * len(data)
+
+
 def test_numbers_need_their_digits_and_checksum():
     # Invented numbers.
     text = "é card 4111 1111 1111 1111, not 4111 1111 1111 1112; call +1 (966) 555-0400 or +12 34"
