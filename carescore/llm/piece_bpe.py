@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carescore.llm.tasks import map_batches
-from carescore.llm.wordids import WordIds
+from carescore.llm.wordids import WordIds, in_a_row
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
@@ -113,10 +113,10 @@ class PieceEncoder:
         runs = _RUNS.findall(normal) if self.words_apart else [normal]
         return [i for run in runs for i in self.encode_word(run)]
 
-    def encode_words(self, words: list[str], leading: bool) -> list:
-        if not self.words_apart:
-            return [None] * len(words)
-        return [None if SPACE in w else self.encode_word(self.model.normalize(w)) for w in words]
+    def encode_words(self, words: list[str], leading: bool) -> Iterator[tuple]:
+        if self.words_apart:
+            apart = [i for i, w in enumerate(words) if SPACE not in w]
+            yield in_a_row(apart, [self.encode_word(self.model.normalize(words[i])) for i in apart])
 
 
 @lru_cache(maxsize=2)

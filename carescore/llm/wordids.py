@@ -7,7 +7,8 @@ not hold (runs of white space) are encoded whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,21 @@ _NOT_SPACE[0x20] = False
 _UNSAFE = -1
 
 
+def in_a_row(group: list[int], lists: list[list[int]]) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Words' positions and lists of ids as ``WordIds`` takes them."""
+    return group, np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64, len(lists))
+
+
 class WordIds:
     """Encodes texts with a memory of the words seen so far.
 
-    ``encode_words(words, leading)`` returns one list of ids per word, or None for a word
-    whose neighbours matter; ``leading`` tells words that open a text from those after a
-    space.  ``encode_text`` encodes a whole text.  At most ``capacity`` words are
-    remembered; beyond that the memory starts anew.
+    ``encode_words(words, leading)`` yields the words by groups: their positions in the list, all
+    their ids in a row, and how many each has.  It leaves out words whose neighbours matter;
+    ``leading`` tells words that open a text from those after a space.  ``encode_text`` encodes
+    a whole text.  At most ``capacity`` words are remembered; beyond that the memory starts anew.
     """
 
-    def __init__(self, encode_words: Callable[[list[str], bool], list], encode_text: Callable[[str], list[int]],
+    def __init__(self, encode_words: Callable[[list[str], bool], Iterator[tuple]], encode_text: Callable[[str], list[int]],
                  opening_differs: bool, capacity: int = 1_000_000):
         self.encode_words, self.encode_text = encode_words, encode_text
         self.opening_differs, self.capacity = opening_differs, capacity
@@ -40,15 +46,15 @@ class WordIds:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, keys: np.ndarray, words: list[str], opening: np.ndarray) -> None:
-        found: list = [None] * len(words)
+        start, size = np.zeros(len(words), dtype=np.int64), np.full(len(words), _UNSAFE, dtype=np.int64)
+        parts, n_ids = [self.ids], len(self.ids)
         for leading in (False, True):
-            at = np.flatnonzero(opening == leading).tolist()
-            for i, ids in zip(at, self.encode_words([words[i] for i in at], leading) if at else []):
-                found[i] = ids
-        size = np.fromiter((_UNSAFE if x is None else len(x) for x in found), np.int64, len(found))
-        flat = np.fromiter((i for x in found if x for i in x), np.uint32)
-        start = len(self.ids) + np.concatenate(([0], np.cumsum(np.maximum(size, 0))))[:-1]
-        self.ids = np.concatenate((self.ids, flat))
+            at = np.flatnonzero(opening == leading)
+            for group, ids, counts in self.encode_words([words[i] for i in at.tolist()], leading):
+                start[at[group]], size[at[group]] = n_ids + np.cumsum(counts) - counts, counts
+                parts.append(np.asarray(ids, dtype=np.uint32))
+                n_ids += len(ids)
+        self.ids = np.concatenate(parts)
         order = np.argsort(all_keys := np.concatenate((self.keys, keys)), kind="stable")
         self.keys = all_keys[order]
         self.start = np.concatenate((self.start, start))[order]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carescore.llm.byte_bpe import default_tokenizer, load_encoder
+from carescore.llm.byte_bpe import _plain_pieces, default_tokenizer, load_encoder
 from carescore.llm.packing import pack_texts
 from carescore.llm.tokenstore import ShardReader, ShardWriter, from_planes, read_tokens, to_planes, write_tokens
 
@@ -36,6 +36,30 @@ def test_word_memory_gives_the_library_ids(tokenizer):
     assert len(encoder.encode(pa.array([], pa.string()))[0]) == 0
 
 
+def test_plain_words_are_cut_as_the_tokenizer_cuts_them(tokenizer):
+    pieces = _plain_pieces(tokenizer)
+    text = ' Plain,words ... (été)\nÉtés: a/b $ "x"\n- y!?'
+    assert pieces(text) == [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    encoder = load_encoder(default_tokenizer())
+    ids, _ = encoder.encode(pa.array(["so " + text]))
+    assert ids.tolist() == ids_by_library(tokenizer, "so " + text)
+
+
+def test_plain_words_are_left_to_a_tokenizer_that_cuts_otherwise():
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+    changed = Tokenizer.from_file(default_tokenizer())
+    changed.normalizer = normalizers.Lowercase()
+    assert _plain_pieces(changed) is None
+    for other in (pre_tokenizers.Whitespace(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)):
+        cut = Tokenizer.from_file(default_tokenizer())
+        cut.pre_tokenizer = other
+        assert _plain_pieces(cut) is None
+    named = Tokenizer.from_file(default_tokenizer())
+    named.add_special_tokens(["END"])
+    assert _plain_pieces(named) is None
+
+
 def test_special_tokens_are_given_on_request(spark):
     from tokenizers import Tokenizer
 
