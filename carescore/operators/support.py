@@ -75,19 +75,22 @@ def ticket_backlog(tickets: DataFrame, as_of) -> DataFrame:
 
 
 def calls_before(calls: DataFrame, moments: DataFrame) -> DataFrame:
-    """For each (userid, at) of ``moments``, how many calls the customer made before that microsecond.
+    """The rows of ``moments`` (userid, at and others) with ``calls``: how many the customer made before that microsecond.
 
-    Counts run within one day of a customer and are added to the totals of the days before, so
-    nobody's calls have to be ordered as a whole and none is paired with a moment.
+    Counts run within one day of a customer and are added to the totals of the days before.  Only
+    calls of days that have a moment are put in order, day by day, so a customer with a large
+    share of all calls is spread over many tasks.
     """
-    rows = calls.groupBy("userid", "at").agg(F.count("*").alias("n")).withColumn("asked", F.lit(False))
-    rows = rows.unionByName(moments.select("userid", "at", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked")).distinct())
-    rows = rows.withColumn("day", F.floor(F.col("at") / MICROS_PER_DAY))
+    day = F.floor(F.col("at") / MICROS_PER_DAY).alias("day")
+    calls, moments = calls.select("userid", "at", day), moments.select("*", day)
+    days_before = Window.partitionBy("userid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = calls.select("userid", "day", F.lit(1).cast("long").alias("n")).unionByName(moments.select("userid", "day", F.lit(0).cast("long").alias("n")))
+    days = days.groupBy("userid", "day").agg(F.sum("n").alias("n")).select("userid", "day", F.coalesce(F.sum("n").over(days_before), F.lit(0)).alias("past"))
+    near = calls.join(moments.select("userid", "day").distinct(), ["userid", "day"], "left_semi").groupBy("userid", "day", "at").agg(F.count("*").alias("n"))
+    rows = near.withColumn("asked", F.lit(False)).unionByName(moments.withColumn("asked", F.lit(True)), allowMissingColumns=True)
     earlier = Window.partitionBy("userid", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     in_day = rows.withColumn("today", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where("asked")
-    days_before = Window.partitionBy("userid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("userid", "day").agg(F.sum("n").alias("n")).select("userid", "day", F.coalesce(F.sum("n").over(days_before), F.lit(0)).alias("past"))
-    return in_day.join(days, ["userid", "day"]).select("userid", "at", (F.col("past") + F.col("today")).alias("calls"))
+    return in_day.join(days, ["userid", "day"]).withColumn("calls", F.col("past") + F.col("today")).drop("day", "n", "asked", "today", "past")
 
 
 def outage_call_impact(outages: DataFrame, calls: DataFrame) -> DataFrame:
@@ -104,11 +107,10 @@ def outage_call_impact(outages: DataFrame, calls: DataFrame) -> DataFrame:
     hit = hit.groupBy(*outage, "userid").agg(F.max("hours").alias("hours")).withColumn("at", _micros(F.col("started")))
     shifts = {"since": -USUAL_DAYS * MICROS_PER_DAY, "start": 0, "end": MICROS_PER_DAY}
     affected = hit.select("userid", "at").distinct()
-    moments = affected.select("userid", F.explode(F.array(*[F.col("at") + F.lit(s).cast("long") for s in shifts.values()])).alias("at"))
+    edge = F.explode(F.array(*[F.struct(F.lit(n).alias("edge"), (F.col("at") + F.lit(s).cast("long")).alias("at")) for n, s in shifts.items()])).alias("e")
+    moments = affected.select("userid", F.col("at").alias("outage_at"), edge).select("userid", "outage_at", "e.*")
     clean = calls.where("userid is not null and entry_time is not null").select(clean_text(F.col("userid")).alias("userid"), _micros(F.col("entry_time")).alias("at"))
-    known = calls_before(clean.join(affected.select("userid").distinct(), "userid", "left_semi"), moments)
-    asked = affected.select("userid", F.col("at").alias("outage_at"), F.explode(F.array(*[F.struct(F.lit(n).alias("edge"), (F.col("at") + F.lit(s).cast("long")).alias("at")) for n, s in shifts.items()])).alias("e"))
-    edges = asked.select("userid", "outage_at", "e.*").join(known, ["userid", "at"]).groupBy("userid", F.col("outage_at").alias("at")).agg(
+    edges = calls_before(clean, moments).groupBy("userid", F.col("outage_at").alias("at")).agg(
         *[F.max(F.when(F.col("edge") == n, F.col("calls"))).alias(n) for n in shifts])
     counted = hit.join(edges, ["userid", "at"])
     after, usual = F.col("end") - F.col("start"), F.sum(F.col("start") - F.col("since")) / USUAL_DAYS
